@@ -22,8 +22,12 @@ FIRST_ROW_ORDER = ("event_time", "received_at", "user_id")
 def first_row_attributes(events: DataFrame, key: str = "product_id",
                          attributes: Sequence[str] = PRODUCT_ATTRIBUTES,
                          order: Sequence[str] = FIRST_ROW_ORDER) -> DataFrame:
-    """One row per key with all attributes taken together from its earliest row (nulls kept)."""
-    picked = F.min_by(F.struct(*attributes), F.struct(*order)).alias("_first")
+    """One row per key with all attributes taken together from its earliest row (nulls kept).
+
+    Rows tied on ``order`` are copies in a clean log; the attributes are
+    appended to the ordering so that the pick stays deterministic otherwise.
+    """
+    picked = F.min_by(F.struct(*attributes), F.struct(*order, *attributes)).alias("_first")
     return events.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{a}").alias(a) for a in attributes])
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,9 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("|".join(str(p).rstrip("/") for p in inputs).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/shoplens/{job}/{digest}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a job that does not resume."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{output_root(spark)}/shoplens/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
