@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, pd.Timestamp):
