@@ -159,8 +159,11 @@ def ibcf_scores(pairs: DataFrame, k: int = IBCF_K) -> DataFrame:
             .agg(F.sum("sim").alias("score")))
 
 
-def ibcf_top_n(pairs: DataFrame, k: int = IBCF_K, n: int = DEFAULT_N) -> DataFrame:
-    return rank_unseen(ibcf_scores(pairs, k), pairs, n)
+def ibcf_top_n(pairs: DataFrame, k: int = IBCF_K, n: int = DEFAULT_N, users: DataFrame | None = None) -> DataFrame:
+    scores = ibcf_scores(pairs, k)
+    if users is not None:
+        scores = scores.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return rank_unseen(scores, pairs, n)
 
 
 def ibcf_topn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +206,11 @@ def neighbour_scores(neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
             .agg(F.sum("sim").alias("score"), F.count(F.lit(1)).alias("voters")))
 
 
-def ubcf_top_n(pairs: DataFrame, nn: int = UBCF_NN, n: int = DEFAULT_N) -> DataFrame:
-    scores = neighbour_scores(user_neighbours(pairs, nn), pairs)
-    return rank_unseen(scores, pairs, n)
+def ubcf_top_n(pairs: DataFrame, nn: int = UBCF_NN, n: int = DEFAULT_N, users: DataFrame | None = None) -> DataFrame:
+    neighbours = user_neighbours(pairs, nn)
+    if users is not None:
+        neighbours = neighbours.join(users.select(F.col("user_id").alias("src")).distinct(), "src", "left_semi")
+    return rank_unseen(neighbour_scores(neighbours, pairs), pairs, n)
 
 
 def ubcf_topn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,26 +327,45 @@ def ubcf_counts_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- baselines
 
-def popular_top_n(pairs: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+def popular_top_n(pairs: DataFrame, n: int = DEFAULT_N, users: DataFrame | None = None,
+                  block: str | None = None) -> DataFrame:
     """Most-bought unseen products per user without a users x products join.
 
     Products get a global popularity rank.  A user's top-n unseen products lie
     within the first n + (products the user bought) ranks, so each user
     expands only that many rank slots, minus the slots of bought products.
+
+    ``block`` names a column of ``pairs`` and ``users`` that splits both into
+    independent parts (such as cross-validation folds): products are ranked
+    within their block and users only get products of their own block.  The
+    ranks run block after block, so a user's slots start at the first rank of
+    the user's block.
     """
-    buyers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("score"))
-    ranked = global_row_number(buyers, [F.col("score").desc(), F.col("product_id").asc()], "pop_rank")
-    total = ranked.agg(F.count(F.lit(1)).alias("n_products"))
-    bought = pairs.join(ranked.select("product_id", "pop_rank"), "product_id")
-    per_user = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_bought"))
-    slots = (per_user.join(F.broadcast(total), how="cross")
-             .select("user_id", F.explode(F.sequence(
-                 F.lit(1).cast("bigint"),
-                 F.least(F.col("n_bought") + F.lit(n), F.col("n_products")).cast("bigint"))).alias("pop_rank")))
+    if block is None:
+        # A single block: one constant key, so the per-block span joins by key like any other block.
+        block = "_block"
+        pairs = pairs.withColumn(block, F.lit(0))
+        users = None if users is None else users.withColumn(block, F.lit(0))
+    keys = [block]
+    buyers = pairs.groupBy(*keys, "product_id").agg(F.count(F.lit(1)).alias("score"))
+    order = [*[F.col(k).asc() for k in keys], F.col("score").desc(), F.col("product_id").asc()]
+    ranked = global_row_number(buyers, order, "pop_rank")
+    # One row per block: its first rank and product count.
+    spans = ranked.groupBy(*keys).agg(F.min("pop_rank").alias("first_rank"),
+                                      F.count(F.lit(1)).alias("n_products"))
+    bought = pairs.join(ranked.select(*keys, "product_id", "pop_rank"), [*keys, "product_id"])
+    per_user = bought.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("n_bought"))
+    if users is not None:
+        per_user = (users.select(*keys, "user_id").distinct().join(per_user, [*keys, "user_id"], "left")
+                    .fillna(0, ["n_bought"]))
+    slots = per_user.join(F.broadcast(spans), keys).select("user_id", F.explode(F.sequence(
+        F.col("first_rank").cast("bigint"),
+        (F.col("first_rank") - 1 + F.least(F.col("n_bought") + F.lit(n), F.col("n_products"))).cast("bigint")
+    )).alias("pop_rank"))
     free = slots.join(bought.select("user_id", "pop_rank"), ["user_id", "pop_rank"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("pop_rank")
     top = free.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-    return (top.join(ranked, "pop_rank")
+    return (top.join(ranked.select("pop_rank", "product_id", "score"), "pop_rank")
             .select("user_id", "rank", "product_id", F.col("score").cast("double").alias("score")))
 
 
@@ -359,20 +383,28 @@ sc AS (SELECT u.user_id, s.product_id, CAST(s.score AS DOUBLE) AS score FROM u,
 
 
 def random_top_n(pairs: DataFrame, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
-                 max_broadcast: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
+                 max_broadcast: int = MAX_BROADCAST_PRODUCTS, users: DataFrame | None = None,
+                 block: str | None = None) -> DataFrame:
     """n repeatable pseudo-random unseen products per user (MD5 order of seed|user|product).
 
     The order is per (user, product), so every product has to be hashed for
     every user.  Each user row carries the set of products it bought; the
     product list is broadcast when its measured size is under
     ``max_broadcast``, so candidates are generated, filtered and cut to n per
-    user inside each task, and only n rows per user are shuffled.
+    user inside each task, and only n rows per user are shuffled.  ``block``
+    names a column of ``pairs`` and ``users`` that limits a user's candidates
+    to products of the same block.
     """
-    products = pairs.select("product_id").distinct()
+    keys = [block] if block else []
+    products = pairs.select(*keys, "product_id").distinct()
     n_products = products.count()
-    per_user = pairs.groupBy("user_id").agg(F.collect_set("product_id").alias("_bought"))
+    per_user = pairs.groupBy(*keys, "user_id").agg(F.collect_set("product_id").alias("_bought"))
+    if users is not None:
+        per_user = users.select(*keys, "user_id").distinct().join(per_user, [*keys, "user_id"], "left").select(
+            *keys, "user_id", F.coalesce("_bought", F.array().cast("array<bigint>")).alias("_bought"))
     side = F.broadcast(products) if n_products <= max_broadcast else products
-    cands = per_user.crossJoin(side).filter(~F.array_contains("_bought", F.col("product_id")))
+    joined = per_user.join(side, keys) if keys else per_user.crossJoin(side)
+    cands = joined.filter(~F.array_contains("_bought", F.col("product_id")))
     keyed = cands.withColumn("_h", hash_hex8(seed, "user_id", "product_id"))
     w = Window.partitionBy("user_id").orderBy("_h", "product_id")
     return (keyed.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)

@@ -56,3 +56,22 @@ def test_popular_matches_brute_force(spark):
         for i, p in enumerate([p for p in order if p not in b][:5]):
             want[(u, i + 1)] = p
     assert got == want
+
+
+def test_blocks_rank_like_separate_runs(spark):
+    # Two blocks with overlapping user and product numbers; user 99 of block 1 has bought nothing.
+    rows = [(b, u, p) for b in (0, 1) for u in range(1, 12) for p in range(1, 15) if (u * p + b) % 5 < 2]
+    pairs = spark.createDataFrame(rows, "blk int, user_id bigint, product_id bigint")
+    users = spark.createDataFrame([(b, u) for b, u, _ in rows] + [(1, 99)], "blk int, user_id bigint")
+    tagged = pairs.selectExpr("blk", "user_id * 2 + blk AS user_id", "product_id * 2 + blk AS product_id")
+    tagged_users = users.selectExpr("blk", "user_id * 2 + blk AS user_id")
+    for job in (lambda p, u, **kw: C.popular_top_n(p, 4, users=u, **kw).select("user_id", "rank", "product_id"),
+                lambda p, u, **kw: C.random_top_n(p, 4, users=u, **kw)):
+        got = {tuple(r) for r in job(tagged, tagged_users, block="blk").collect()}
+        want = set()
+        for b in (0, 1):
+            part = tagged.filter(f"blk = {b}").select("user_id", "product_id")
+            part_users = tagged_users.filter(f"blk = {b}").select("user_id")
+            want |= {tuple(r) for r in job(part, part_users).collect()}
+        assert got == want
+        assert {u for u, _, _ in got} >= {99 * 2 + 1}
