@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import is_view, utc_day
 from shoplens.operators.ranking import global_row_number
 from shoplens.plans.explore import purchase_pairs, purchases, user_product_counts_of
+from shoplens.session import ensure_checkpoint_dir, run_dir
 from shoplens.sources.tables import EVENT_COLUMNS, rec_scores, shop_events
 
 MIN_USER_PURCHASES = 5
@@ -64,14 +65,26 @@ def training_triples(events: DataFrame, min_user_rows: int = MIN_USER_PURCHASES,
                      min_product_rows: int = MIN_PRODUCT_PURCHASES) -> DataFrame:
     """Purchase rows of active users on popular products, purchased = 1, copies kept.
 
-    Both lists come from the unfiltered purchases in one pass each and are
-    applied as semi-joins (AQE broadcasts a side when it measures small).
+    The log is scanned once: purchase rows are counted per (user, product)
+    pair with map-side combining, and the pair counts (far smaller than the
+    log) are checkpointed to the session's checkpoint folder, so the user
+    counts, the product counts and the filtered pairs read them instead of
+    scanning the log three times.
+    Both lists come from the unfiltered purchases and are applied as
+    semi-joins (AQE broadcasts a side when it measures small).  Each kept pair
+    is expanded back to one row per purchase row.
     """
-    p = purchases(events).select("user_id", "product_id")
-    users = active_users_of(events, min_user_rows).select("user_id")
-    products = popular_products_of(events, min_product_rows).select("product_id")
-    return (p.join(users, "user_id", "left_semi").join(products, "product_id", "left_semi")
-            .select("user_id", "product_id", F.lit(1).alias("purchased")))
+    spark = events.sparkSession
+    ensure_checkpoint_dir(spark, run_dir(spark, "checkpoints"))
+    pairs = (purchases(events).groupBy("user_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("_rows"))).checkpoint()
+    users = (pairs.groupBy("user_id").agg(F.sum("_rows").alias("_n"))
+             .filter(F.col("_n") > min_user_rows).select("user_id"))
+    products = (pairs.groupBy("product_id").agg(F.sum("_rows").alias("_n"))
+                .filter(F.col("_n") > min_product_rows).select("product_id"))
+    kept = pairs.join(users, "user_id", "left_semi").join(products, "product_id", "left_semi")
+    return kept.select("user_id", "product_id",
+                       F.explode(F.array_repeat(F.lit(1), F.col("_rows").cast("int"))).alias("purchased"))
 
 
 def filter_users_products(spark: SparkSession, data_dir: str) -> DataFrame:
