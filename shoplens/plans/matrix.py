@@ -156,7 +156,7 @@ def head_in_time_order(rows: DataFrame, n: int) -> DataFrame:
     days = (per_day.select("_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
             .filter(F.col("_before") < n).select("_day"))
     needed = rows.withColumn("_day", day).join(F.broadcast(days), "_day", "left_semi").drop("_day")
-    # The contract order, then the remaining columns so that even rows that
+    # Event order, then the remaining columns so that even rows that
     # tie on it but are not copies get a fixed place.
     order = [F.col(c).asc_nulls_first() for c in HEAD_ORDER]
     ranked = global_row_number(needed, order, "rank")
@@ -220,10 +220,15 @@ def _top_places(scored: DataFrame, value: str, k: int = TOP_PLACES) -> DataFrame
     return top.select("product_id", F.row_number().over(w).alias("place"))
 
 
+def top_bought_places(pairs: DataFrame, k: int = TOP_PLACES) -> DataFrame:
+    """(product_id, place) of the k products with most buyers."""
+    buyers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return _top_places(buyers, "n", k)
+
+
 def pivot_top_products_of(events: DataFrame, k: int = TOP_PLACES) -> DataFrame:
     pairs = purchase_pairs(events)
-    buyers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    places = _top_places(buyers, "n", k)
+    places = top_bought_places(pairs, k)
     marked = pairs.join(F.broadcast(places), "product_id", "left")
     cols = [F.coalesce(F.max(F.when(F.col("place") == i, F.lit(1))), F.lit(0)).alias(f"p{i:02d}")
             for i in range(1, k + 1)]
@@ -248,6 +253,40 @@ SELECT b.user_id, {cols} FROM b LEFT JOIN t USING (product_id) GROUP BY b.user_i
 PIVOT_TOP_PRODUCTS_SQL = _pivot_top_products_sql()
 
 
+def unpivot_wide(wide: DataFrame, id_col: str, name: str = "column", value: str = "value",
+                 drop_zero: bool = True) -> DataFrame:
+    """Wide matrix back to long (id, column name, value) rows.
+
+    Holes (nulls) are dropped, and zeros too unless ``drop_zero`` is False, so
+    a 0/1 matrix comes back as its pair table.  ``unpivot`` is a narrow
+    operation: each wide row expands inside its own task.
+    """
+    cols = [c for c in wide.columns if c != id_col]
+    long = wide.unpivot([id_col], cols, name, value).filter(F.col(value).isNotNull())
+    return long.filter(F.col(value) != 0) if drop_zero else long
+
+
+def unpivot_matrix_of(events: DataFrame, k: int = TOP_PLACES) -> DataFrame:
+    """The bounded wide purchase view turned back into (user_id, product_id, purchased) rows."""
+    places = top_bought_places(purchase_pairs(events), k).select(
+        F.format_string("p%02d", "place").alias("column"), "product_id")
+    long = unpivot_wide(pivot_top_products_of(events, k), "user_id", "column", "purchased")
+    return long.join(F.broadcast(places), "column").select("user_id", "product_id", "purchased")
+
+
+def unpivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide 0/1 view over the ten most-bought products back to long triples."""
+    return unpivot_matrix_of(shop_events(spark, data_dir))
+
+
+UNPIVOT_MATRIX_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product_id FROM shop_events WHERE lower(trim(event_type)) = 'purchase'),
+t AS (SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) AS place
+      FROM b GROUP BY product_id ORDER BY place LIMIT 10)
+SELECT b.user_id, b.product_id, 1 AS purchased FROM b JOIN t USING (product_id)
+"""
+
+
 def pivot_top_product_counts_of(events: DataFrame, k: int = TOP_PLACES) -> DataFrame:
     counts = user_product_counts_of(events).select("user_id", "product_id", "n_events")
     totals = counts.groupBy("product_id").agg(F.sum("n_events").alias("n"))

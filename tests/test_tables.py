@@ -28,6 +28,7 @@ CASES = [
     (M.aligned_views, M.ALIGNED_VIEWS_SQL),
     (M.pivot_top_products, M.PIVOT_TOP_PRODUCTS_SQL),
     (M.pivot_top_product_counts, M.PIVOT_TOP_PRODUCT_COUNTS_SQL),
+    (M.unpivot_matrix, M.UNPIVOT_MATRIX_SQL),
     (M.user_centered_counts, M.USER_CENTERED_COUNTS_SQL),
     (M.id_index, M.ID_INDEX_SQL),
     (M.unpurchased_items, M.UNPURCHASED_ITEMS_SQL),
@@ -48,3 +49,12 @@ def test_purchase_head_small_n(spark, sf001):
     assert [r["rank"] for r in head] == list(range(1, 38))
     keys = [(r["event_time"], r["received_at"], r["user_id"], r["product_id"]) for r in head]
     assert keys == sorted(keys)
+
+
+def test_unpivot_wide_drops_holes_and_zeros(spark):
+    wide = spark.createDataFrame([(1, 1, 0, None), (2, None, None, None), (3, 0, 1, 1)],
+                                 "user_id bigint, p01 int, p02 int, p03 int")
+    got = {tuple(r) for r in M.unpivot_wide(wide, "user_id", "column", "v").collect()}
+    assert got == {(1, "p01", 1), (3, "p02", 1), (3, "p03", 1)}
+    kept = {tuple(r) for r in M.unpivot_wide(wide, "user_id", "column", "v", drop_zero=False).collect()}
+    assert kept == got | {(1, "p02", 0), (3, "p01", 0)}
