@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import hash_hex8
 from shoplens.operators.ranking import global_row_number
 from shoplens.plans.explore import purchase_pairs
 from shoplens.plans.matrix import aligned_view_pairs, centered_counts
@@ -31,7 +30,6 @@ UBCF_NN = 500
 DEFAULT_N = 10
 DEFAULT_SEED = 42
 HYBRID_WEIGHTS = (0.8, 0.2)
-MAX_BROADCAST_PRODUCTS = 2_000_000
 
 
 # ---------------------------------------------------------------- similarity
@@ -382,32 +380,62 @@ sc AS (SELECT u.user_id, s.product_id, CAST(s.score AS DOUBLE) AS score FROM u,
 """
 
 
+def next_prime(m: int) -> int:
+    """Smallest prime not below ``m`` (at least 2); gaps between primes are short."""
+    x = max(int(m), 2)
+    while any(x % d == 0 for d in range(2, int(x ** 0.5) + 1)):
+        x += 1
+    return x
+
+
 def random_top_n(pairs: DataFrame, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
-                 max_broadcast: int = MAX_BROADCAST_PRODUCTS, users: DataFrame | None = None,
-                 block: str | None = None) -> DataFrame:
-    """n repeatable pseudo-random unseen products per user (MD5 order of seed|user|product).
-
-    The order is per (user, product), so every product has to be hashed for
-    every user.  Each user row carries the set of products it bought; the
-    product list is broadcast when its measured size is under
-    ``max_broadcast``, so candidates are generated, filtered and cut to n per
-    user inside each task, and only n rows per user are shuffled.  ``block``
-    names a column of ``pairs`` and ``users`` that limits a user's candidates
-    to products of the same block.
+                 users: DataFrame | None = None, block: str | None = None) -> DataFrame:
+    """n repeatable pseudo-random unseen products per user, without a users x products join.
+
+    Products get a dense index 0..m-1 (by product_id).  Each user walks its
+    own permutation of 0..q-1, q the smallest prime not below m:
+    slot j maps to (a * j + b) mod q, with a in 1..q-1 and b in 0..q-1 taken
+    from the MD5 of seed|user.  At most q - m slots fall outside the index
+    and at most k (products the user bought) hit bought products, so the
+    first n + k + (q - m) slots hold the user's n products: the work per user
+    is bounded by its own purchases, not by the catalogue.  ``block`` names a
+    column of ``pairs`` and ``users`` that splits both into independent parts
+    (such as folds); each block has its own index and prime.
     """
-    keys = [block] if block else []
-    products = pairs.select(*keys, "product_id").distinct()
-    n_products = products.count()
-    per_user = pairs.groupBy(*keys, "user_id").agg(F.collect_set("product_id").alias("_bought"))
+    if block is None:
+        block = "_block"
+        pairs = pairs.withColumn(block, F.lit(0))
+        users = None if users is None else users.withColumn(block, F.lit(0))
+    products = pairs.select(block, "product_id").distinct()
+    ranked = global_row_number(products, [F.col(block).asc(), F.col("product_id").asc()], "_r")
+    spans = ranked.groupBy(block).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_m"))
+    # One row per block; the prime of each block is found on the driver.
+    sizes = [(r[block], r["_first"], r["_m"]) for r in spans.collect()]
+    moduli = pairs.sparkSession.createDataFrame(
+        [(b, f, m, next_prime(m)) for b, f, m in sizes],
+        f"{block} {dict(pairs.dtypes)[block]}, _first bigint, _m bigint, _q bigint")
+    index = ranked.join(F.broadcast(moduli), block).select(
+        block, (F.col("_r") - F.col("_first")).alias("_idx"), "product_id")
+    per_user = pairs.groupBy(block, "user_id").agg(F.count(F.lit(1)).alias("_k"))
     if users is not None:
-        per_user = users.select(*keys, "user_id").distinct().join(per_user, [*keys, "user_id"], "left").select(
-            *keys, "user_id", F.coalesce("_bought", F.array().cast("array<bigint>")).alias("_bought"))
-    side = F.broadcast(products) if n_products <= max_broadcast else products
-    joined = per_user.join(side, keys) if keys else per_user.crossJoin(side)
-    cands = joined.filter(~F.array_contains("_bought", F.col("product_id")))
-    keyed = cands.withColumn("_h", hash_hex8(seed, "user_id", "product_id"))
-    w = Window.partitionBy("user_id").orderBy("_h", "product_id")
-    return (keyed.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+        per_user = (users.select(block, "user_id").distinct().join(per_user, [block, "user_id"], "left")
+                    .fillna(0, ["_k"]))
+    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("user_id").cast("string")))
+    h1 = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    h2 = F.conv(F.substring(digest, 9, 8), 16, 10).cast("bigint")
+    walkers = per_user.join(F.broadcast(moduli), block).select(
+        block, "user_id", "_m", "_q",
+        (F.lit(1) + h1 % (F.col("_q") - 1)).alias("_a"), (h2 % F.col("_q")).alias("_b"),
+        F.least(F.lit(n) + F.col("_k") + F.col("_q") - F.col("_m"), F.col("_q")).alias("_slots"))
+    slots = walkers.select(block, "user_id", "_m", "_q", "_a", "_b",
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slots") - 1)).alias("_j"))
+    picks = (slots.select(block, "user_id", "_j", ((F.col("_a") * F.col("_j") + F.col("_b")) % F.col("_q"))
+                          .alias("_idx"), "_m")
+             .filter(F.col("_idx") < F.col("_m")))
+    cands = picks.join(index, [block, "_idx"]).join(
+        pairs.select(block, "user_id", "product_id"), [block, "user_id", "product_id"], "left_anti")
+    w = Window.partitionBy(block, "user_id").orderBy("_j")
+    return (cands.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
             .select("user_id", "rank", "product_id"))
 
 
@@ -417,10 +445,20 @@ def random_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANDOM_TOPN_SQL = f"""
-WITH p AS ({_PAIRS_SQL}), q AS (SELECT DISTINCT product_id FROM p), u AS (SELECT DISTINCT user_id FROM p)
+WITH p AS ({_PAIRS_SQL}),
+x AS (SELECT product_id, row_number() OVER (ORDER BY product_id) - 1 AS idx FROM (SELECT DISTINCT product_id FROM p)),
+mm AS (SELECT count(*) AS m FROM x),
+cand AS (SELECT unnest(range(m, 2 * m + 3)) AS c FROM mm),
+qq AS (SELECT min(c) AS q FROM cand
+       WHERE c >= 2 AND NOT EXISTS (SELECT 1 FROM range(2, 1000000) t(d) WHERE d * d <= c AND c % d = 0)),
+u AS (SELECT user_id, count(*) AS k, md5('{DEFAULT_SEED}|' || user_id) AS h FROM p GROUP BY user_id),
+w AS (SELECT u.user_id, 1 + CAST(('0x' || substr(h, 1, 8)) AS BIGINT) % (q - 1) AS a,
+             CAST(('0x' || substr(h, 9, 8)) AS BIGINT) % q AS b, least({DEFAULT_N} + k + q - m, q) AS slots, q, m
+      FROM u, qq, mm),
+s AS (SELECT user_id, j, (a * j + b) % q AS idx, m FROM w, LATERAL (SELECT unnest(range(0, slots)) AS j)),
+c AS (SELECT s.user_id, s.j, x.product_id FROM s JOIN x ON s.idx = x.idx
+      WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = s.user_id AND p.product_id = x.product_id))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id FROM (
-  SELECT u.user_id, q.product_id, row_number() OVER (PARTITION BY u.user_id ORDER BY
-         substr(md5('{DEFAULT_SEED}|' || u.user_id || '|' || q.product_id), 1, 8), q.product_id) AS rank
-  FROM u, q WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = u.user_id AND p.product_id = q.product_id))
+  SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY j) AS rank FROM c)
 WHERE rank <= {DEFAULT_N}
 """

@@ -75,3 +75,22 @@ def test_blocks_rank_like_separate_runs(spark):
             want |= {tuple(r) for r in job(part, part_users).collect()}
         assert got == want
         assert {u for u, _, _ in got} >= {99 * 2 + 1}
+
+
+def test_random_lists_are_full_and_unseen(spark):
+    # Eight products (not a prime count); user 1 bought seven, user 2 one, user 3 bought one product twice.
+    rows = [(1, p) for p in range(1, 8)] + [(2, 8), (3, 5), (3, 5)] + [(4, p) for p in (2, 4, 6, 8)]
+    pairs = spark.createDataFrame(rows, "user_id bigint, product_id bigint")
+    got = C.random_top_n(pairs, 4).collect()
+    lists = {}
+    for r in got:
+        lists.setdefault(r["user_id"], []).append((r["rank"], r["product_id"]))
+    bought = {}
+    for u, p in rows:
+        bought.setdefault(u, set()).add(p)
+    for u, b in bought.items():
+        items = [p for _, p in sorted(lists.get(u, []))]
+        assert [k for k, _ in sorted(lists.get(u, []))] == list(range(1, len(items) + 1))
+        assert len(items) == len(set(items)) == min(4, 8 - len(b))
+        assert not set(items) & b and set(items) <= set(range(1, 9))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, C.random_top_n(pairs, 4).collect()))
