@@ -8,6 +8,8 @@ never lists built on the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def training_triples(events: DataFrame, min_user_rows: int = MIN_USER_PURCHASES,
 
     The log is scanned once: purchase rows are counted per (user, product)
     pair with map-side combining, and the pair counts (far smaller than the
-    log) are checkpointed to the session's checkpoint folder, so the user
+    log) are written under the session's checkpoint folder, so the user
     counts, the product counts and the filtered pairs read them instead of
     scanning the log three times.
     Both lists come from the unfiltered purchases and are applied as
@@ -75,9 +77,11 @@ def training_triples(events: DataFrame, min_user_rows: int = MIN_USER_PURCHASES,
     is expanded back to one row per purchase row.
     """
     spark = events.sparkSession
-    ensure_checkpoint_dir(spark, run_dir(spark, "checkpoints"))
-    pairs = (purchases(events).groupBy("user_id", "product_id")
-             .agg(F.count(F.lit(1)).alias("_rows"))).checkpoint()
+    # Written as a table rather than checkpoint(), which would compute the pairs twice.
+    path = f"{ensure_checkpoint_dir(spark, run_dir(spark, 'checkpoints'))}/training-pairs-{uuid.uuid4().hex}"
+    (purchases(events).groupBy("user_id", "product_id")
+     .agg(F.count(F.lit(1)).alias("_rows"))).write.parquet(path)
+    pairs = spark.read.parquet(path)
     users = (pairs.groupBy("user_id").agg(F.sum("_rows").alias("_n"))
              .filter(F.col("_n") > min_user_rows).select("user_id"))
     products = (pairs.groupBy("product_id").agg(F.sum("_rows").alias("_n"))
