@@ -38,7 +38,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _parts(text: bytes) -> Iterator[bytes]:
+def text_parts(text: bytes) -> Iterator[bytes]:
     """A text in parts of bounded size, cut at white space."""
     at = 0
     while at < len(text):
@@ -78,7 +78,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             flush()
             size = 0
         if len(text) > PART:
-            parts = [_word_hashes(p)[0] for p in _parts(text)]
+            parts = [_word_hashes(p)[0] for p in text_parts(text)]
             hashes.extend(parts)
             counts.append(sum(map(len, parts)))
         else:
