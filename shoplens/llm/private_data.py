@@ -41,8 +41,10 @@ NOT_WORD = r"[^\p{L}\p{N}]+"
 
 # Words on each side of an identifier that are looked at, and the bytes that hold them.
 WINDOW, WINDOW_BYTES = 5, 120
-# A term must occur with an identifier in so many different surroundings, none of which makes up more than half.
-SURROUNDINGS = 3
+# A term must stand near an identifier at least so many times.
+LEAST_TOGETHER = 3
+# If more than this share of the words around an identifier recur at most of its places, the texts are copies.
+MOST_RECURRING = 0.5
 GENERALISE, REMOVE = 0.9, 0.98
 GENERAL_TERM = "[TERM]"
 
@@ -107,31 +109,41 @@ def scan(docs: DataFrame) -> DataFrame:
                         F.concat(*map(_mentions, KINDS)).alias("mentions"))
 
 
+def _disclosure(n_both: Column, n_term: Column, n_identifier: Column, n: int) -> Column:
+    information = F.log(F.lit(float(n)) / n_identifier)
+    # A text may name an identifier more than once near a term.
+    both = F.least(n_both, n_term, n_identifier)
+    return F.when(information > 0, F.log(both * F.lit(float(n)) / (n_term * n_identifier)) / information)
+
+
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Terms of the corpus that disclose an identifier: ``term`` and ``disclosure``, its largest value.
 
     Exact and near copies of a text repeat the surroundings of an identifier;
-    such repetition is no evidence, see ``SURROUNDINGS``.
+    such repetition is no evidence, see ``MOST_RECURRING``.
     """
-    mentions = scanned.select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*")
-    near = (mentions.withColumn("around", F.xxhash64("words"))
-            .select("text_key", "identifier", "around", F.explode(F.array_distinct("words")).alias("term")))
-    together = (near.groupBy("identifier", "term", "around").agg(F.count("*").alias("n"))
-                .groupBy("identifier", "term").agg(F.count("*").alias("surroundings"), F.max("n").alias("most"), F.sum("n").alias("n_both"))
-                .filter((F.col("surroundings") >= SURROUNDINGS) & (2 * F.col("most") <= F.col("n_both"))))
-    together = stored(together.select("identifier", "term", "n_both"), "terms-near-identifiers")
-
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
-    n_term = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    n = scanned.count()
+    near = (scanned.select(F.explode("mentions").alias("m")).select("m.identifier", F.explode(F.array_distinct("m.words")).alias("term"))
+            .groupBy("identifier", "term").agg(F.count("*").alias("n_both")))
+    places = scanned.select(F.explode("mentions.identifier").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("places"))
+    near = near.join(places, "identifier")
+    recurring = F.sum(F.when(2 * F.col("n_both") > F.col("places"), F.col("n_both")).otherwise(0)) / F.sum("n_both")
+    varied = near.groupBy("identifier").agg(recurring.alias("recurring")).filter(F.col("recurring") <= MOST_RECURRING)
+    together = near.filter(F.col("n_both") >= LEAST_TOGETHER).join(varied, "identifier", "left_semi")
     n_identifier = (scanned.select(F.explode(F.array_distinct(F.transform("mentions", lambda m: m["identifier"]))).alias("identifier"))
                     .groupBy("identifier").agg(F.count("*").alias("n_identifier")))
-    n = F.lit(float(scanned.count()))
-    # A text may name an identifier more than once near a term.
-    both = F.least("n_both", "n_term", "n_identifier")
-    information = F.log(n / F.col("n_identifier"))
-    disclosure = F.when(information > 0, F.log(both * n / (F.col("n_term") * F.col("n_identifier"))) / information)
-    return (together.join(n_term, "term").join(n_identifier, "identifier")
-            .groupBy("term").agg(F.max(disclosure).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE))
+    # Texts that have a term near an identifier are some of those that have it, which bounds its disclosure from above.
+    n_near = (scanned.select(F.explode(F.array_distinct(F.flatten(F.transform("mentions", lambda m: m["words"])))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n_near")))
+    possible = (together.join(n_identifier, "identifier").join(n_near, "term")
+                .filter(_disclosure(F.col("n_both"), F.col("n_near"), F.col("n_identifier"), n) >= GENERALISE))
+    possible = stored(possible.select("identifier", "term", "n_both", "n_identifier"), "terms-near-identifiers")
+
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
+    n_term = words.join(possible.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    disclosure = _disclosure(F.col("n_both"), F.col("n_term"), F.col("n_identifier"), n)
+    return (possible.join(n_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+            .filter(F.col("disclosure") >= GENERALISE))
 
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
