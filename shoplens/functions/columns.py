@@ -103,3 +103,14 @@ def ceil_to_multiple(c: str | Column, width: float) -> Column:
 def floor_to_multiple(c: str | Column, width: float) -> Column:
     """Largest multiple of ``width`` not above the value, as double."""
     return (F.floor(_col(c) / F.lit(width)) * F.lit(width)).cast("double") + F.lit(0.0)
+
+
+def month_start(month: str) -> Column:
+    """First instant of a UTC month given as ``YYYY-MM``."""
+    return F.to_timestamp(F.lit(month + "-01 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z")
+
+
+def month_end(month: str) -> Column:
+    """First instant after a UTC month given as ``YYYY-MM``."""
+    year, mon = int(month[:4]), int(month[5:7])
+    return month_start(f"{year + mon // 12:04d}-{mon % 12 + 1:02d}")

@@ -45,7 +45,7 @@ def first_present_attributes(events: DataFrame, key: str = "product_id",
 
     Text counts as missing when null or empty; ``min_by`` skips rows whose
     ordering is null, so the ordering is nulled where the attribute is missing.
+    Rows tied on ``order`` give the smallest value.
     """
-    order_struct = F.struct(*order)
-    aggs = [F.min_by(F.col(a), F.when(_present(events, a), order_struct)).alias(a) for a in attributes]
+    aggs = [F.min_by(F.col(a), F.when(_present(events, a), F.struct(*order, a))).alias(a) for a in attributes]
     return events.groupBy(key).agg(*aggs)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.ranking import global_row_number
 from shoplens.plans.explore import purchase_pairs
 from shoplens.plans.matrix import aligned_view_pairs, centered_counts
+from shoplens.session import run_dir
 from shoplens.sources.tables import shop_events
 
 IBCF_K = 5
@@ -189,6 +190,52 @@ sc AS (SELECT p.user_id, k.dst AS product_id, sum(k.sim) AS score FROM p JOIN k
 """
 
 
+NAMED_METRICS = ("cosine", "pearson")
+
+
+def item_neighbours(pairs: DataFrame, metrics: Sequence[str] = NAMED_METRICS, k: int = IBCF_K) -> DataFrame:
+    """(metric, src, dst, sim): each product's k most similar ones by each named measure."""
+    stacked = ", ".join(f"'{m}', {m}" for m in metrics)
+    sims = similarity_measures(pairs).selectExpr(
+        "product_a", "product_b", f"stack({len(metrics)}, {stacked}) as (metric, sim)").filter("sim > 0")
+    both = sims.selectExpr("metric", "product_a as src", "product_b as dst", "sim").union(
+        sims.selectExpr("metric", "product_b", "product_a", "sim"))
+    w = Window.partitionBy("metric", "src").orderBy(F.round("sim", 9).desc(), "dst")
+    return both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+
+
+def metric_top_n(pairs: DataFrame, neighbours: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Per metric and user the n unseen products with the largest sum of similarities to bought ones."""
+    scores = (pairs.select("user_id", F.col("product_id").alias("src")).join(neighbours, "src")
+              .groupBy("metric", "user_id", F.col("dst").alias("product_id")).agg(F.sum("sim").alias("score"))
+              .join(pairs, ["user_id", "product_id"], "left_anti"))
+    w = Window.partitionBy("metric", "user_id").orderBy(F.round("score", 9).desc(), "product_id")
+    ranked = scores.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+    return ranked.select("metric", "user_id", "rank", "product_id", "score")
+
+
+def item_similarity_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based top-10 lists with cosine and with Pearson similarity; the neighbour lists are kept as a table."""
+    pairs, out = purchase_pairs(shop_events(spark, data_dir)), run_dir(spark, "item_similarity_cosine")
+    item_neighbours(pairs).write.parquet(f"{out}/neighbours")
+    return metric_top_n(pairs, spark.read.parquet(f"{out}/neighbours"))
+
+
+ITEM_SIMILARITY_COSINE_SQL = f"""
+WITH p AS ({_PAIRS_SQL}), s AS ({SIMILARITY_METRICS_SQL}),
+m AS (SELECT 'cosine' AS metric, product_a AS a, product_b AS b, cosine AS sim FROM s
+      UNION ALL SELECT 'pearson', product_a, product_b, pearson FROM s),
+d AS (SELECT metric, a AS src, b AS dst, sim FROM m WHERE sim > 0 UNION ALL SELECT metric, b, a, sim FROM m WHERE sim > 0),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY metric, src ORDER BY round(sim, 9) DESC, dst) AS r FROM d)
+      WHERE r <= {IBCF_K}),
+sc AS (SELECT k.metric, p.user_id, k.dst AS product_id, sum(k.sim) AS score FROM p JOIN k ON p.product_id = k.src
+       WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.user_id = p.user_id AND q.product_id = k.dst) GROUP BY 1, 2, 3)
+SELECT metric, user_id, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric, user_id ORDER BY round(score, 9) DESC, product_id) AS rank FROM sc)
+WHERE rank <= {DEFAULT_N}
+"""
+
+
 # ---------------------------------------------------------------- user-based
 
 def user_neighbours(pairs: DataFrame, nn: int = UBCF_NN) -> DataFrame:
@@ -255,9 +302,9 @@ SELECT user_id, rank, product_id, score AS probability FROM ({_RANK_UNSEEN_SQL.f
 
 # ---------------------------------------------------------------- hybrid
 
-def scaled_ubcf_scores(pairs: DataFrame, nn: int = UBCF_NN) -> DataFrame:
-    """User-based scores of unseen products divided by the user's largest score."""
-    raw = neighbour_scores(user_neighbours(pairs, nn), pairs).join(pairs, ["user_id", "product_id"], "left_anti")
+def scaled_ubcf_scores(pairs: DataFrame, bought: DataFrame, nn: int = UBCF_NN) -> DataFrame:
+    """User-based scores of products that aren't bought yet, divided by the user's largest score."""
+    raw = neighbour_scores(user_neighbours(pairs, nn), pairs).join(bought, ["user_id", "product_id"], "left_anti")
     top = raw.groupBy("user_id").agg(F.max("score").alias("_max"))
     return raw.join(top, "user_id").select("user_id", "product_id", (F.col("score") / F.col("_max")).alias("s"))
 
@@ -267,8 +314,8 @@ def hybrid_top_n(events: DataFrame, weights: Sequence[float] = HYBRID_WEIGHTS, n
     """0.8 x scaled purchase-based score + 0.2 x scaled view-based score, top n unseen."""
     bought = purchase_pairs(events)
     views = aligned_view_pairs(events).select("user_id", "product_id")
-    p = scaled_ubcf_scores(bought, nn).withColumnRenamed("s", "sp")
-    v = scaled_ubcf_scores(views, nn).withColumnRenamed("s", "sv")
+    p = scaled_ubcf_scores(bought, bought, nn).withColumnRenamed("s", "sp")
+    v = scaled_ubcf_scores(views, bought, nn).withColumnRenamed("s", "sv")
     both = p.join(v, ["user_id", "product_id"], "full_outer")
     hybrid = (F.lit(weights[0]) * F.coalesce("sp", F.lit(0.0)) + F.lit(weights[1]) * F.coalesce("sv", F.lit(0.0)))
     scored = both.select("user_id", "product_id", hybrid.alias("score"))

@@ -1,62 +1,33 @@
 """Loading jobs: raw CSV months, the interaction table, the product table and CSV export.
 
-Loads go month by month.  Each month is written with dynamic partition
-overwrite into partitions that only that month produces, and a small
-progress table records finished months.  So a rerun skips finished months,
-and a month interrupted half-way is rewritten in place, never doubled;
-earlier months are never rewritten.
+Loads go month by month.  A month that is loaded is skipped on a rerun unless
+its rows have changed, for example because some arrived late; then that month
+alone is loaded again.  See ``shoplens.operators.resume``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from shoplens.functions.columns import utc_month
+from shoplens.functions.columns import month_end, month_start, utc_month
 from shoplens.operators.dimension import FIRST_ROW_ORDER, first_row_attributes
+from shoplens.operators.resume import finished_load, input_marks, read_loads
 from shoplens.session import job_dir, run_dir
 from shoplens.sources.csv_lines import (CSV_COLUMNS, DECIMAL_PATTERN, HEADER, INT_PATTERN, LINE_PATTERN,
                                         OUTPUT_COLUMNS, QUARANTINE_COLUMNS, TIME_PATTERN, parse_lines,
                                         quarantined, valid_rows)
 from shoplens.sources.tables import (EVENT_COLUMNS, EVENT_CSV_LINES, INTERACTION_COLUMNS, PRODUCT_ATTRIBUTES,
-                                     SHOP_EVENTS, SHOP_EVENTS_SCHEMA, event_csv_lines, shop_events, table_path)
-
-PROGRESS_SCHEMA = "month string"
-
-
-# ---------------------------------------------------------------- progress bookkeeping
-
-def finished_months(spark: SparkSession, out: str) -> set[str]:
-    try:
-        return {r["month"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/_progress").collect()}
-    except AnalysisException:
-        return set()
-
-
-def mark_finished(spark: SparkSession, out: str, month: str) -> None:
-    spark.createDataFrame([(month,)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_progress")
-
-
-def write_month(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite), keep all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+                                     SHOP_EVENTS, SHOP_EVENTS_SCHEMA, event_csv_lines, read_table, shop_events,
+                                     table_path)
 
-
-def in_month(ts: str, month: str):
+def in_month(ts: str, month: str) -> Column:
     """Range predicate on a timestamp, pushed down to the Parquet scan."""
-    start = F.to_timestamp(F.lit(month + "-01 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z")
-    year, mon = int(month[:4]), int(month[5:7])
-    nxt = f"{year + (mon // 12):04d}-{mon % 12 + 1:02d}"
-    end = F.to_timestamp(F.lit(nxt + "-01 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z")
-    return (F.col(ts) >= start) & (F.col(ts) < end)
-
-
-def months_of(df: DataFrame, ts: str) -> list[str]:
-    """Sorted distinct UTC months of a timestamp column (a handful of values)."""
-    return sorted(r["m"] for r in df.select(utc_month(ts).alias("m")).distinct().collect())
+    return (F.col(ts) >= month_start(month)) & (F.col(ts) < month_end(month))
 
 
 # ---------------------------------------------------------------- raw CSV months
@@ -76,45 +47,42 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("source_month", T.StringType())])
 
 
-def load_csv_months(spark: SparkSession, lines: DataFrame, out: str) -> None:
-    """Parse each arrival month's lines; valid rows go to ``out/events`` partitioned by event month
-    (and arrival month), failing lines to ``out/quarantine`` with a per-file count in
-    ``out/quarantine_counts``."""
-    lines = lines.withColumn("source_month", arrival_month())
-    months = sorted(r["source_month"] for r in lines.select("source_month").distinct().collect())
-    done = finished_months(spark, out)
-    for m in months:
-        if m in done:
-            continue
-        parsed = parse_lines(lines.filter(F.col("source_month") == m)).persist()
-        good = valid_rows(parsed).withColumn("event_month", utc_month("event_time")).withColumn(
-            "source_month", F.lit(m))
-        write_month(good, f"{out}/events", ["event_month", "source_month"])
-        bad = quarantined(parsed).withColumn("source_month", F.lit(m))
-        write_month(bad, f"{out}/quarantine", ["source_month"])
-        counts = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_quarantined")).withColumn(
-            "source_month", F.lit(m))
-        write_month(counts, f"{out}/quarantine_counts", ["source_month"])
-        parsed.unpersist()
-        mark_finished(spark, out, m)
-
-
-def _csv_out(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "csv_ingest", table_path(data_dir, EVENT_CSV_LINES))
+def _write_csv_month(lines: DataFrame, out: str, load: str) -> None:
+    parsed = parse_lines(lines).persist()
+    good = valid_rows(parsed).withColumn("event_month", utc_month("event_time"))
+    good.write.partitionBy("event_month").parquet(f"{out}/events/{load}")
+    bad = quarantined(parsed)
+    bad.write.parquet(f"{out}/quarantine/{load}")
+    counts = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_quarantined"))
+    counts.write.parquet(f"{out}/quarantine_counts/{load}")
+    parsed.unpersist()
+
+
+def load_csv_months(spark: SparkSession, lines: DataFrame, out: str) -> list[str]:
+    """Parse each arrival month's lines unless it is loaded with the same lines; returns the current loads.
+
+    Valid rows go to ``out/events`` partitioned by event month, failing lines
+    to ``out/quarantine`` with a per-file count in ``out/quarantine_counts``.
+    """
+    loads = []
+    for m, mark in sorted(input_marks(lines, arrival_month()).items()):
+        month = lines.filter(arrival_month() == m)
+        loads.append(finished_load(spark, out, f"source_month={m}", mark, partial(_write_csv_month, month, out)))
+    return loads
 
 
 def csv_ingest_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed event rows of every valid line of the raw CSV month files."""
-    out = _csv_out(spark, data_dir)
-    load_csv_months(spark, event_csv_lines(spark, data_dir), out)
-    return spark.read.schema(VALID_SCHEMA).parquet(f"{out}/events").select(*OUTPUT_COLUMNS)
+    out = job_dir(spark, "csv_ingest", table_path(data_dir, EVENT_CSV_LINES))
+    loads = load_csv_months(spark, event_csv_lines(spark, data_dir), out)
+    return read_loads(spark, f"{out}/events", loads, VALID_SCHEMA).select(*OUTPUT_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of the raw CSV files that fail validation, with the first failing check."""
-    out = _csv_out(spark, data_dir)
-    load_csv_months(spark, event_csv_lines(spark, data_dir), out)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine").select(*QUARANTINE_COLUMNS)
+    out = job_dir(spark, "csv_ingest", table_path(data_dir, EVENT_CSV_LINES))
+    loads = load_csv_months(spark, event_csv_lines(spark, data_dir), out)
+    return read_loads(spark, f"{out}/quarantine", loads, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def _csv_parse_sql() -> str:
@@ -164,16 +132,13 @@ INTERACTIONS_SCHEMA = T.StructType([
 
 
 def load_interactions(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
-    """Interaction table partitioned by event month, loaded month by month in order."""
-    done = finished_months(spark, out)
-    for m in months_of(events, "event_time"):
-        if m in done:
-            continue
-        month = events.filter(in_month("event_time", m)).select(*INTERACTION_COLUMNS).withColumn(
-            "event_month", F.lit(m))
-        write_month(month, f"{out}/interactions", ["event_month"])
-        mark_finished(spark, out, m)
-    return spark.read.schema(INTERACTIONS_SCHEMA).parquet(f"{out}/interactions")
+    """Interaction table partitioned by event month; a month is loaded again if its rows have changed."""
+    def write(month: str, load: str) -> None:
+        events.filter(in_month("event_time", month)).select(*INTERACTION_COLUMNS).write.parquet(f"{out}/interactions/{load}")
+
+    loads = [finished_load(spark, out, f"event_month={m}", mark, partial(write, m))
+             for m, mark in sorted(input_marks(events, utc_month("event_time")).items())]
+    return read_loads(spark, f"{out}/interactions", loads, INTERACTIONS_SCHEMA)
 
 
 def ingest_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,22 +173,20 @@ def merge_dimension(stored: DataFrame | None, batch_dim: DataFrame) -> DataFrame
 def upsert_products(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
     """Merge each arrival month of the log (by received_at) into the stored product table.
 
-    Version k of the table is written to its own folder from version k-1 and
-    batch k; an existing version is reused, so rerunning after a stop
-    resumes at the first batch not merged, and merging a batch again cannot
-    change the result (the earliest row wins either way).
+    Version k of the table is made from version k-1 and batch k.  A version is
+    used again if no batch up to its own has changed, so a rerun resumes at
+    the first batch that is new or has got more rows.
     """
-    stored = None
-    for m in months_of(events, "received_at"):
-        path = f"{out}/versions/batch={m}"
-        try:
-            stored = spark.read.parquet(path)
-            continue
-        except AnalysisException:
-            pass
-        merged = merge_dimension(stored, batch_dimension(events.filter(in_month("received_at", m)), m))
-        merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+    def write(stored: DataFrame | None, month: str, load: str) -> None:
+        batch = batch_dimension(events.filter(in_month("received_at", month)), month)
+        merge_dimension(stored, batch).write.parquet(f"{out}/versions/{load}")
+
+    stored, so_far = None, ""
+    for m, mark in sorted(input_marks(events, utc_month("received_at")).items()):
+        so_far = hashlib.sha256(f"{so_far} {mark}".encode()).hexdigest()
+        stored = spark.read.parquet(f"{out}/versions/" + finished_load(spark, out, f"batch={m}", so_far, partial(write, stored, m)))
+    if stored is None:
+        stored = batch_dimension(events, "")
     return stored.select("product_id", *[F.col(f"first.{a}").alias(a) for a in PRODUCT_ATTRIBUTES], "first_month")
 
 
@@ -269,7 +232,11 @@ CSV_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    # Text may hold line ends.
+    "multiLine": "true",
 }
+# A file with line ends in its text can't be split, so its size is bounded.
+ROWS_PER_FILE = 1_000_000
 EXPORT_SCHEMA = T.StructType([*SHOP_EVENTS_SCHEMA.fields, T.StructField("event_month", T.StringType())])
 
 
@@ -277,12 +244,12 @@ def export_csv(events: DataFrame, path: str) -> None:
     """Headed CSV files, one folder per event month; null is an empty field, '' is written as ""."""
     (events.withColumn("event_month", F.col("event_month") if "event_month" in events.columns
                        else utc_month("event_time"))
-     .write.options(**CSV_WRITE_OPTIONS).partitionBy("event_month").csv(path))
+     .write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).partitionBy("event_month").csv(path))
 
 
-def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
-    text = [f.name for f in SHOP_EVENTS_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
+    raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return raw.select(*[F.when(F.col(c) == F.lit(EMPTY_SENTINEL), F.lit("")).otherwise(F.col(c)).alias(c)
                         if c in text else F.col(c) for c in raw.columns])
 
@@ -294,6 +261,39 @@ def csv_export_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_csv(spark, path).select(*EVENT_COLUMNS, "event_month")
 
 
+def interactions_through_csv(interactions: DataFrame, path: str) -> DataFrame:
+    """Write interactions as headed CSV files and read them back with declared types."""
+    interactions.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    return read_exported_csv(interactions.sparkSession, path, interactions.schema)
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction table as it comes back from its CSV files."""
+    return interactions_through_csv(shop_events(spark, data_dir).select(*INTERACTION_COLUMNS), run_dir(spark, "csv_roundtrip"))
+
+
+CSV_ROUNDTRIP_SQL = "SELECT event_time, event_type, product_id, user_id, user_session FROM shop_events"
+
+
+# ---------------------------------------------------------------- monthly batches
+
+def stack_batches(*batches: DataFrame) -> DataFrame:
+    """All rows of the batches in one table; columns are matched by name."""
+    return reduce(DataFrame.unionByName, [b.select(*INTERACTION_COLUMNS) for b in batches])
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The March and April batches of the interaction table as one."""
+    return stack_batches(*[read_table(spark, data_dir, t) for t in ("interactions_march", "interactions_april")])
+
+
+UNION_BATCHES_SQL = """
+SELECT event_time, event_type, product_id, user_id, user_session FROM interactions_march
+UNION ALL
+SELECT event_time, event_type, product_id, user_id, user_session FROM interactions_april
+"""
+
+
 # ---------------------------------------------------------------- two-table load
 
 class LoadRuleViolation(RuntimeError):

@@ -23,6 +23,9 @@ HEADER = ",".join(CSV_COLUMNS)
 
 _FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
 LINE_PATTERN = "^" + ",".join([_FIELD] * len(CSV_COLUMNS)) + "$"
+# The same lines; possessive quantifiers keep long quoted fields off the JVM's stack.
+_LONG_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+SAFE_LINE_PATTERN = "^" + ",".join([_LONG_FIELD] * len(CSV_COLUMNS)) + "$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -52,8 +55,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     trimmed = clean_text(line)
-    matched = line.rlike(LINE_PATTERN)
-    fields = {c: _unquote(F.regexp_extract(line, LINE_PATTERN, i + 1)) for i, c in enumerate(CSV_COLUMNS)}
+    matched = line.rlike(SAFE_LINE_PATTERN)
+    fields = {c: _unquote(F.regexp_extract(line, SAFE_LINE_PATTERN, i + 1)) for i, c in enumerate(CSV_COLUMNS)}
     df = lines.select("file_name", "line_no", "line", matched.alias("_ok"),
                       *[F.when(matched, e).alias(f"_{c}") for c, e in fields.items()])
     t = F.col("_event_time")

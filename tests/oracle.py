@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("shop_events", "rec_scores", "event_csv_lines")
+TABLES = ("shop_events", "rec_scores", "event_csv_lines", "interactions_march", "interactions_april")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

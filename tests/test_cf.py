@@ -12,6 +12,7 @@ CASES = [
     (C.neighbour_probability, C.NEIGHBOUR_PROBABILITY_SQL),
     (C.popular_topn, C.POPULAR_TOPN_SQL),
     (C.random_topn, C.RANDOM_TOPN_SQL),
+    (C.item_similarity_cosine, C.ITEM_SIMILARITY_COSINE_SQL),
 ]
 
 

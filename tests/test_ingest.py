@@ -11,6 +11,8 @@ CASES = [
     (I.ingest_interactions, I.INGEST_INTERACTIONS_SQL),
     (I.product_dim_upsert, I.PRODUCT_DIM_UPSERT_SQL),
     (I.two_table_load, I.TWO_TABLE_LOAD_SQL),
+    (I.union_batches, I.UNION_BATCHES_SQL),
+    (I.csv_roundtrip, I.CSV_ROUNDTRIP_SQL),
 ]
 
 
