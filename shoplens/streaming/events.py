@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the live event log.
 
-The first job deduplicates arriving rows and appends them to the
-interaction store (a Parquet file sink partitioned by event month).  Copies
-of a row carry the same ``received_at``, so deduplication keyed on all ten
-columns with a watermark on ``received_at`` finds copies in any batch while
-keeping state bounded by the watermark delay.  The file sink and the
-checkpoint together make the append exactly-once across restarts.
+The first job appends arriving rows to the interaction store, each different
+row once.  Copies of a row carry the same ``received_at``, so a batch is
+compared with the store's rows of the same arrival days only.  No row is too
+late, however files are ordered, and no state is kept.  A batch replayed after
+a restart finds what it had written before and appends only the rest, so
+files of the store are never replaced.
 
 Downstream jobs (daily counts, late rows, per-user purchase counts, hourly
 trending products) read that deduplicated store as a stream, so each row is
@@ -17,20 +17,23 @@ nothing; the served tables are compacted from those partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.columns import event_kind, is_purchase, is_view, utc_day, utc_day_end, utc_hour_start, utc_month
 from shoplens.sources.tables import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 
 LATENESS_BOUND = "48 hours"
 LATENESS_SECONDS = 48 * 3600
-DEDUP_DELAY = "1 hour"
 TOP_PRODUCTS = 10
 
-STORE_SCHEMA = T.StructType([*SHOP_EVENTS_SCHEMA.fields, T.StructField("event_month", T.StringType())])
+STORE_SCHEMA = T.StructType([*SHOP_EVENTS_SCHEMA.fields, T.StructField("event_month", T.StringType()),
+                             T.StructField("arrival_day", T.StringType())])
 
 
 # ---------------------------------------------------------------- sources
@@ -42,7 +45,7 @@ def event_stream(spark: SparkSession, landing: str, files_per_trigger: int = 4)
 
 
 def store_stream(spark: SparkSession, store: str, files_per_trigger: int = 4) -> DataFrame:
-    """The deduplicated interaction store, read as a stream through its sink log."""
+    """The deduplicated interaction store, read as a stream of its files."""
     return (spark.readStream.schema(STORE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(store))
 
@@ -54,21 +57,32 @@ def run_stream(writer, available_now: bool) -> StreamingQuery:
 
 # ---------------------------------------------------------------- dedup ingest
 
-def deduplicate(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies (rows equal in all ten columns) across batches, with bounded state."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(EVENT_COLUMNS)
+def new_rows(batch: DataFrame, store: str) -> DataFrame:
+    """Different rows of a batch that the store doesn't hold; only the batch's arrival days are looked up."""
+    rows = batch.dropDuplicates(EVENT_COLUMNS).withColumn("arrival_day", utc_day("received_at").cast("string"))
+    days = [r["arrival_day"] for r in rows.select("arrival_day").distinct().collect()]
+    try:
+        known = batch.sparkSession.read.schema(STORE_SCHEMA).parquet(store)
+    except AnalysisException:
+        return rows
+    known = known.filter(F.col("arrival_day").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in EVENT_COLUMNS])
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_COLUMNS])
+    return rows.join(known, same, "left_anti")
 
 
 def start_ingest(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append deduplicated rows to the store, partitioned by event month, exactly once."""
-    rows = deduplicate(stream).withColumn("event_month", utc_month("event_time"))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", store).option("checkpointLocation", checkpoint).partitionBy("event_month"))
-    return run_stream(writer, available_now)
+    """Append each different row to the store once, partitioned by event month and arrival day."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        (new_rows(batch, store).withColumn("event_month", utc_month("event_time"))
+         .write.mode("append").partitionBy("event_month", "arrival_day").parquet(store))
+        batch.unpersist()
+
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store)
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*EVENT_COLUMNS, "event_month")
 
 
 # ---------------------------------------------------------------- lateness rule
