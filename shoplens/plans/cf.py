@@ -7,7 +7,7 @@ Pearson, Euclidean, Manhattan) follow from the counts (n_a, n_b, c, M) of
 binary data, so one pass serves all of them.  Neighbour lists are
 ``row_number() <= k`` windows, which Spark limits per partition before the
 shuffle.  A key shared by a very large group (one product bought by a third
-of all users) is a skewed join partition that AQE splits at run time.
+of all users) gives a number of user pairs that grows with its square.
 
 Every recommender returns (user_id, rank, product_id, score) for products
 the user has not bought, ranked by score descending, then product_id.
