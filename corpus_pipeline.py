@@ -25,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_copies(docs).filter(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
+    copies = near_copies(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
