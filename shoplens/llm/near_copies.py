@@ -37,6 +37,8 @@ WORDS = 16
 ROWS_AT_ONCE = 512
 # Ids are sent to all executors only up to this number (16 MB).
 BROADCAST_IDS = 2_000_000
+# As many of the largest groups are sent to their rows, wherever these lie.
+LARGEST_GROUPS = 10_000
 
 _FACTORS = mix(np.arange(1, ROWS * PER_KEY + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -117,6 +119,19 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_same, "a bigint, b bigint")
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add to each row its group's columns; ``groups`` has one row per ``key`` and its ``size``.
+
+    The largest groups, a bounded number, are broadcast.  So the rows of a
+    group that holds much of the table stay spread over all tasks, and only
+    rows of smaller groups are shuffled by the key.
+    """
+    largest = groups.orderBy(F.desc("size"), key).limit(LARGEST_GROUPS)
+    largest = F.broadcast(stored(largest.drop("size"), "largest-groups"))
+    others = groups.drop("size").join(largest, key, "left_anti")
+    return rows.join(largest, key).unionByName(rows.join(largest, key, "left_anti").join(others, key))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -129,17 +144,17 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     sketches = stored(texts.mapInArrow(
         _sketch, "doc_id bigint, n bigint, digest binary, keys array<bigint>, bits array<bigint>"), "sketches")
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    members = sketches.join(firsts, "digest").select("doc_id", "n", "id")
+    firsts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("size")), "firsts")
     own = sketches.join(firsts.select("id", F.col("digest").alias("of")),
                         (F.col("doc_id") == F.col("id")) & (F.col("digest") == F.col("of")), "left_semi")
-    own = own.select(F.col("doc_id").alias("id"), "n", "keys", "bits")
+    own = stored(own.select(F.col("doc_id").alias("id"), "n", "keys", "bits"), "representatives")
     # Sizes in the ratio of the threshold are in one band or in neighbouring ones.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
     tiles = own.select("id", band.alias("band"), F.explode("keys").alias("key")).select(
         "id", F.explode(F.array(F.xxhash64("key", "band"), F.xxhash64("key", F.col("band") + 1))).alias("tile"))
-    pivots = tiles.groupBy("tile").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    tiles = stored(tiles.join(pivots.select("tile", "pivot"), "tile"), "tiles")
+    pivots = tiles.groupBy("tile").agg(F.min("id").alias("pivot"), F.max("id").alias("last"), F.count("*").alias("size"))
+    pivots = stored(pivots.filter("pivot < last").drop("last"), "pivots")
+    tiles = stored(_join_groups(tiles, pivots, "tile"), "tiles")
 
     first = tiles.filter("id > pivot").groupBy("id").agg(F.min("pivot").alias("pivot"))
     first = stored(_possible(first.select(F.col("pivot").alias("a"), F.col("id").alias("b")), own), "pairs")
@@ -155,7 +170,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pairs = stored(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
     groups = stored(connected_components(links.union(_links(pairs, texts))), "components")
 
-    found = members.join(groups, "id", "left").select("doc_id", "n", F.coalesce("component", "id").alias("component"))
+    placed = firsts.join(groups, "id", "left").select("digest", "size", F.coalesce("component", "id").alias("component"))
+    found = _join_groups(sketches.select("doc_id", "n", "digest"), placed, "digest")
     return (texts.select("doc_id").join(found, "doc_id", "left").groupBy("doc_id")
             .agg(F.coalesce(F.max("n"), F.lit(0)).alias("n_shingles"),
                  F.coalesce(F.min("component"), F.col("doc_id")).alias("component_id")))
