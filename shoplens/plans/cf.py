@@ -7,7 +7,9 @@ Pearson, Euclidean, Manhattan) follow from the counts (n_a, n_b, c, M) of
 binary data, so one pass serves all of them.  Neighbour lists are
 ``row_number() <= k`` windows, which Spark limits per partition before the
 shuffle.  A key shared by a very large group (one product bought by a third
-of all users) gives a number of user pairs that grows with its square.
+of all users) gives a number of pairs that grows with its square.  Jobs that
+list all pairs split such a key into blocks, each a task of its own.  Nearest
+users are found without pairing up the buyers of the most popular products.
 
 Every recommender returns (user_id, rank, product_id, score) for products
 the user has not bought, ranked by score descending, then product_id.
@@ -20,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import global_row_number
+from shoplens.operators.ranking import global_row_number, top_n_per_group
 from shoplens.plans.explore import purchase_pairs
 from shoplens.plans.matrix import aligned_view_pairs, centered_counts
 from shoplens.session import run_dir
@@ -28,6 +30,11 @@ from shoplens.sources.tables import shop_events
 
 IBCF_K = 5
 UBCF_NN = 500
+# The most-bought products, whose buyers are not paired up to find nearest users.
+HOT_PRODUCTS = 6
+# A key with more rows than this is joined with itself in several tasks.
+BLOCK_ROWS = 10_000
+CROWDED_KEYS = 10_000
 DEFAULT_N = 10
 DEFAULT_SEED = 42
 HYBRID_WEIGHTS = (0.8, 0.2)
@@ -35,12 +42,30 @@ HYBRID_WEIGHTS = (0.8, 0.2)
 
 # ---------------------------------------------------------------- similarity
 
-def cooccurrence(pairs: DataFrame, key: str, item: str) -> DataFrame:
+def meeting_rows(rows: DataFrame, key: str, item: str, values: Sequence[str] = (),
+                 block: int = BLOCK_ROWS) -> DataFrame:
+    """Rows joined with each other on ``key``: items a < b, and each value column as x_<name> and y_<name>.
+
+    The rows of a crowded key are cut into blocks by item, and each pair of
+    blocks meets under a join key of its own, so no task gets all pairs of a
+    popular product.
+    """
+    blocks = (rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+              .filter("_blocks > 1").orderBy(F.desc("_blocks"), key).limit(CROWDED_KEYS))
+    cut = rows.join(F.broadcast(blocks), key, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = cut.select(key, own.alias("_i"), every.alias("_j"), F.col(item).alias("a"),
+                      *[F.col(v).alias(f"x_{v}") for v in values])
+    right = cut.select(key, every.alias("_i"), own.alias("_j"), F.col(item).alias("b"),
+                       *[F.col(v).alias(f"y_{v}") for v in values])
+    return left.join(right, [key, "_i", "_j"]).filter(F.col("a") < F.col("b")).drop("_i", "_j")
+
+
+def cooccurrence(pairs: DataFrame, key: str, item: str, block: int = BLOCK_ROWS) -> DataFrame:
     """(a, b, n_common, n_a, n_b) for item pairs a < b sharing at least one key."""
     sizes = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
-    left = pairs.select(key, F.col(item).alias("a"))
-    right = pairs.select(key, F.col(item).alias("b"))
-    common = (left.join(right, key).filter(F.col("a") < F.col("b"))
+    common = (meeting_rows(pairs.select(key, item), key, item, block=block)
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common")))
     return (common
             .join(sizes.select(F.col(item).alias("a"), F.col("n").alias("n_a")), "a")
@@ -238,10 +263,42 @@ WHERE rank <= {DEFAULT_N}
 
 # ---------------------------------------------------------------- user-based
 
-def user_neighbours(pairs: DataFrame, nn: int = UBCF_NN) -> DataFrame:
-    """(src user, dst user, sim): each user's nn most Jaccard-similar users."""
-    sims = jaccard_pairs(pairs, "product_id", "user_id")
-    return nearest(both_directions(sims, "jaccard"), nn)
+def user_neighbours(pairs: DataFrame, nn: int = UBCF_NN, hot: int = HOT_PRODUCTS) -> DataFrame:
+    """(src user, dst user, sim): each user's nn most Jaccard-similar users.
+
+    Buyers of the ``hot`` most-bought products are too many to pair up.  Each
+    user holds these products as bits of ``held`` instead.  Users who share
+    another product are paired up by it, and the bits complete their overlap.
+    Of users who share hot products only, those with the fewest products are
+    the most similar, so the first nn + 1 of each kind of overlap (the user
+    itself may be one) are enough for an exact list.
+    """
+    popular = (pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.desc("n"), "product_id").limit(hot)
+               .agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
+               .select(F.posexplode("ids").alias("bit", "product_id")))
+    marked = pairs.join(F.broadcast(popular), "product_id", "left")
+    users = marked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.expr("shiftleft(1L, bit)")), F.lit(0)).alias("held"))
+
+    common = (meeting_rows(marked.filter("bit is null").select("product_id", "user_id"), "product_id", "user_id")
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
+              .join(users.toDF("a", "n_a", "held_a"), "a").join(users.toDF("b", "n_b", "held_b"), "b")
+              .withColumn("c", F.col("c") + F.bit_count(F.col("held_a").bitwiseAND(F.col("held_b")))))
+    paired = both_directions(common.select("a", "b", jaccard(F.col("c"), F.col("n_a"), F.col("n_b")).alias("s")), "s")
+
+    # At most 2^hot kinds of ``held``, so these tables don't grow with the log.
+    holders = users.filter("held > 0")
+    smallest = top_n_per_group(holders, ["held"], [F.col("n"), F.col("user_id")], nn + 1, "_r").drop("_r")
+    kinds = holders.select(F.col("held").alias("kind")).distinct()
+    offered = (smallest.join(F.broadcast(kinds), F.col("held").bitwiseAND(F.col("kind")) != 0)
+               .select("kind", F.col("user_id").alias("dst"), F.col("n").alias("n_dst"),
+                       F.bit_count(F.col("held").bitwiseAND(F.col("kind"))).alias("c")))
+    offered = top_n_per_group(offered, ["kind", "c"], [F.col("n_dst"), F.col("dst")], nn + 1, "_r").drop("_r")
+    by_hot = (holders.join(F.broadcast(offered), F.col("held") == F.col("kind")).filter("user_id != dst")
+              .select(F.col("user_id").alias("src"), "dst", jaccard(F.col("c"), F.col("n"), F.col("n_dst")).alias("sim")))
+    # A pair found both ways has its whole overlap, the larger one, from ``paired``.
+    return nearest(paired.unionByName(by_hot).groupBy("src", "dst").agg(F.max("sim").alias("sim")), nn)
 
 
 def neighbour_scores(neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -334,10 +391,8 @@ def cosine_user_neighbours(ratings: DataFrame, value: str, nn: int = UBCF_NN) ->
     """(src, dst, sim): cosine similarity of users' rating vectors, nn best per user."""
     r = ratings.filter(F.col(value).isNotNull() & (F.col(value) != 0))
     norms = r.groupBy("user_id").agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("norm"))
-    left = r.select(F.col("user_id").alias("a"), "product_id", F.col(value).alias("xa"))
-    right = r.select(F.col("user_id").alias("b"), "product_id", F.col(value).alias("xb"))
-    dots = (left.join(right, "product_id").filter(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.sum(F.col("xa") * F.col("xb")).alias("dot")))
+    dots = (meeting_rows(r, "product_id", "user_id", [value])
+            .groupBy("a", "b").agg(F.sum(F.col(f"x_{value}") * F.col(f"y_{value}")).alias("dot")))
     sims = (dots.join(norms.select(F.col("user_id").alias("a"), F.col("norm").alias("na")), "a")
             .join(norms.select(F.col("user_id").alias("b"), F.col("norm").alias("nb")), "b")
             .select("a", "b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cos")))

@@ -41,6 +41,28 @@ def test_measures_by_hand(spark):
     assert (10, 13) not in got
 
 
+def test_nearest_users_when_everyone_bought_the_same_product(spark):
+    # Product 1 is in every basket, 2 and 3 in many; the others vary.  User 60 bought nothing else.
+    rows = {(u, 1) for u in range(1, 61)} | {(u, 2) for u in range(1, 60, 2)} | {(u, 3) for u in range(1, 60, 3)}
+    rows |= {(u, 10 + (u * k) % 23) for u in range(1, 60) for k in range(u % 4)}
+    baskets = {}
+    for u, p in rows:
+        baskets.setdefault(u, set()).add(p)
+    want = set()
+    for u, mine in baskets.items():
+        sims = [(-len(mine & b) / len(mine | b), v) for v, b in baskets.items() if v != u]
+        want |= {(u, v, round(-s, 9)) for s, v in sorted(sims)[:5]}
+    for hot in (0, 1, 3, 6):
+        got = C.user_neighbours(_pairs(spark, sorted(rows)), nn=5, hot=hot).collect()
+        assert {(r["src"], r["dst"], round(r["sim"], 9)) for r in got} == want and len(got) == len(want)
+
+
+def test_crowded_keys_give_the_same_pairs_in_blocks(spark):
+    rows = [(u, p) for u in range(1, 30) for p in range(1, 12) if (u * p) % 7 < 3 or p == 1]
+    whole, cut = (C.cooccurrence(_pairs(spark, rows), "product_id", "user_id", block).collect() for block in (1000, 4))
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, cut)) and len(cut) == 29 * 28 / 2
+
+
 def test_popular_matches_brute_force(spark):
     pairs = _pairs(spark, [(u, p) for u in range(1, 30) for p in range(1, 40) if (u * p) % 7 < 3])
     got = {(r["user_id"], r["rank"]): r["product_id"] for r in C.popular_top_n(pairs, 5).collect()}
