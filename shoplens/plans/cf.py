@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import is_view
 from shoplens.operators.ranking import global_row_number, top_n_per_group
 from shoplens.plans.explore import purchase_pairs
 from shoplens.plans.matrix import aligned_view_pairs, centered_counts
@@ -36,6 +37,7 @@ HOT_PRODUCTS = 6
 BLOCK_ROWS = 10_000
 CROWDED_KEYS = 10_000
 DEFAULT_N = 10
+SERVED_N = 15
 DEFAULT_SEED = 42
 HYBRID_WEIGHTS = (0.8, 0.2)
 
@@ -482,6 +484,58 @@ sc AS (SELECT u.user_id, s.product_id, CAST(s.score AS DOUBLE) AS score FROM u,
 """
 
 
+def lists_for_everyone(events: DataFrame, neighbours: DataFrame, n: int = SERVED_N) -> DataFrame:
+    """(user_id, rank, product_id, source): n products for each user of the log.
+
+    ``neighbours`` holds each product's most similar ones (src, dst, sim).
+    Products similar to those a user bought, or viewed if none was bought,
+    come first.  The most popular products fill the list; as at most n of
+    them can be in it already, 2 n are enough.
+    """
+    bought = purchase_pairs(events)
+    viewed = (events.filter(is_view()).select("user_id", "product_id").distinct()
+              .join(bought.select("user_id").distinct(), "user_id", "left_anti"))
+    similar = (bought.unionByName(viewed).withColumnRenamed("product_id", "src").join(neighbours, "src")
+               .groupBy("user_id", F.col("dst").alias("product_id")).agg(F.round(F.sum("sim"), 9).alias("score"))
+               .join(bought, ["user_id", "product_id"], "left_anti"))
+    similar = top_n_per_group(similar, ["user_id"], [F.desc("score"), F.col("product_id")], n, "place")
+    popular = popular_top_n(bought, 2 * n, users=events.select("user_id").distinct())
+    popular = popular.join(similar, ["user_id", "product_id"], "left_anti")
+    both = (similar.select("user_id", "product_id", F.lit("similar").alias("source"), "place")
+            .unionByName(popular.select("user_id", "product_id", F.lit("popular").alias("source"),
+                                        (F.col("rank") + n).alias("place"))))
+    return top_n_per_group(both, ["user_id"], [F.col("place")], n).select("user_id", "rank", "product_id", "source")
+
+
+def serve_all_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full list of 15 products for every shopper, also for those who never bought; the neighbour lists are kept."""
+    events, out = shop_events(spark, data_dir), run_dir(spark, "serve_all_shoppers")
+    sims = jaccard_pairs(purchase_pairs(events), "user_id", "product_id")
+    nearest(both_directions(sims, "jaccard"), IBCF_K).write.parquet(f"{out}/neighbours")
+    return lists_for_everyone(events, spark.read.parquet(f"{out}/neighbours"))
+
+
+SERVE_ALL_SHOPPERS_SQL = f"""
+WITH p AS ({_PAIRS_SQL}), j AS ({ITEM_SIMILARITY_JACCARD_SQL}),
+d AS (SELECT product_a AS src, product_b AS dst, jaccard AS sim FROM j
+      UNION ALL SELECT product_b, product_a, jaccard FROM j),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY sim DESC, dst) AS r FROM d)
+      WHERE r <= {IBCF_K}),
+base AS (SELECT * FROM p UNION ALL SELECT DISTINCT user_id, product_id FROM shop_events
+         WHERE lower(trim(event_type)) = 'view' AND user_id NOT IN (SELECT user_id FROM p)),
+sc AS (SELECT base.user_id, k.dst AS product_id, round(sum(k.sim), 9) AS score
+       FROM base JOIN k ON base.product_id = k.src GROUP BY 1, 2),
+c AS (SELECT u.user_id, b.product_id, b.buyers FROM (SELECT DISTINCT user_id FROM shop_events) u,
+      (SELECT product_id, count(*) AS buyers FROM p GROUP BY 1) b),
+r AS (SELECT c.user_id, c.product_id, sc.score, row_number() OVER (PARTITION BY c.user_id ORDER BY
+        sc.score DESC NULLS LAST, CASE WHEN sc.score IS NULL THEN c.buyers END DESC, c.product_id) AS rank
+      FROM c LEFT JOIN sc USING (user_id, product_id) ANTI JOIN p USING (user_id, product_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id,
+       CASE WHEN score IS NULL THEN 'popular' ELSE 'similar' END AS source
+FROM r WHERE rank <= {SERVED_N}
+"""
+
+
 def next_prime(m: int) -> int:
     """Smallest prime not below ``m`` (at least 2); gaps between primes are short."""
     x = max(int(m), 2)

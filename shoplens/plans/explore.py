@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import is_blank, is_purchase, is_view, ratio
+from shoplens.functions.columns import event_kind, is_blank, is_purchase, is_view, ratio
 from shoplens.operators.dimension import first_row_attributes
 from shoplens.operators.ranking import global_row_number
 from shoplens.sources.tables import shop_events
@@ -480,3 +480,42 @@ def approx_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").cast("double").alias("value"))
 
 
+# ---------------------------------------------------------------- sessions
+
+def funnel_by_category(events: DataFrame) -> DataFrame:
+    """Sessions per category that viewed, filled a cart, bought, or left a cart behind.
+
+    A session's rows are reduced to three flags per category before they are
+    counted.  Rows without a session only help to name their category: by the
+    smallest of its codes, or null if it has none.
+    """
+    flags = [F.max(event_kind() == kind).alias(name)
+             for kind, name in (("view", "viewed"), ("cart", "carted"), ("purchase", "bought"))]
+    sessions = events.filter("user_session is not null").groupBy("category_id", "user_session").agg(*flags)
+    counts = sessions.groupBy("category_id").agg(
+        *[F.count_if(F.col(c)).alias(c) for c in ("viewed", "carted", "bought")],
+        F.count_if(F.col("carted") & ~F.col("bought")).alias("abandoned"),
+        F.count_if(F.col("viewed") & F.col("bought")).alias("_both"))
+    codes = (events.filter(~is_blank("category_code")).select("category_id", "category_code").distinct()
+             .groupBy("category_id").agg(F.min("category_code").alias("category_code")))
+    return counts.join(codes, "category_id", "left").select(
+        "category_id", "category_code", "viewed", "carted", "bought", "abandoned",
+        ratio("_both", "viewed").alias("buy_rate"))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shoppers drop out: views, carts, purchases and abandoned carts by category, counted in sessions."""
+    return funnel_by_category(shop_events(spark, data_dir))
+
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (SELECT category_id, user_session, bool_or(lower(trim(event_type)) = 'view') AS v,
+                  bool_or(lower(trim(event_type)) = 'cart') AS c, bool_or(lower(trim(event_type)) = 'purchase') AS b
+           FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT category_id, min(category_code) AS category_code FROM shop_events
+      WHERE trim(category_code) <> '' GROUP BY 1)
+SELECT s.category_id, any_value(n.category_code) AS category_code, count(*) FILTER (v) AS viewed,
+       count(*) FILTER (c) AS carted, count(*) FILTER (b) AS bought, count(*) FILTER (c AND NOT b) AS abandoned,
+       CAST(count(*) FILTER (v AND b) AS DOUBLE) / nullif(count(*) FILTER (v), 0) AS buy_rate
+FROM s LEFT JOIN n ON n.category_id = s.category_id GROUP BY s.category_id
+"""

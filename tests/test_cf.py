@@ -13,6 +13,7 @@ CASES = [
     (C.popular_topn, C.POPULAR_TOPN_SQL),
     (C.random_topn, C.RANDOM_TOPN_SQL),
     (C.item_similarity_cosine, C.ITEM_SIMILARITY_COSINE_SQL),
+    (C.serve_all_shoppers, C.SERVE_ALL_SHOPPERS_SQL),
 ]
 
 

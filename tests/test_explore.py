@@ -23,6 +23,7 @@ CASES = [
     (X.user_product_counts, X.USER_PRODUCT_COUNTS_SQL),
     (X.matrix_margins, X.MATRIX_MARGINS_SQL),
     (X.matrix_density, X.MATRIX_DENSITY_SQL),
+    (X.session_funnel, X.SESSION_FUNNEL_SQL),
 ]
 
 
