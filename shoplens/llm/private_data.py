@@ -6,7 +6,7 @@ that stands beside the same address again and again.  How much a term reveals
 about an identifier is estimated from the whole corpus:
 
     disclosure(term, identifier) = PMI(term, identifier) / information(identifier)
-        = ln(n_both * n_documents / (n_term * n_identifier)) / ln(n_documents / n_identifier)
+        = ln(n_both * n_texts / (n_term * n_identifier)) / ln(n_texts / n_identifier)
 
 This is 1 if the term occurs with the identifier only, and 0 if both are
 independent.  Terms above one threshold are generalised, and those above a
@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.near_copies import near_copies
 from shoplens.llm.spans import with_spans
 from shoplens.llm.storage import stored
 from shoplens.sources.tables import read_table
@@ -41,10 +42,8 @@ NOT_WORD = r"[^\p{L}\p{N}]+"
 
 # Words on each side of an identifier that are looked at, and the bytes that hold them.
 WINDOW, WINDOW_BYTES = 5, 120
-# A term must stand near an identifier at least so many times.
+# A term must stand near an identifier in at least so many texts that aren't near copies of each other.
 LEAST_TOGETHER = 3
-# If more than this share of the words around an identifier recur at most of its places, the texts are copies.
-MOST_RECURRING = 0.5
 GENERALISE, REMOVE = 0.9, 0.98
 GENERAL_TERM = "[TERM]"
 
@@ -111,38 +110,55 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def _disclosure(n_both: Column, n_term: Column, n_identifier: Column, n: int) -> Column:
     information = F.log(F.lit(float(n)) / n_identifier)
-    # A text may name an identifier more than once near a term.
-    both = F.least(n_both, n_term, n_identifier)
-    return F.when(information > 0, F.log(both * F.lit(float(n)) / (n_term * n_identifier)) / information)
+    return F.when(information > 0, F.log(n_both * F.lit(float(n)) / (n_term * n_identifier)) / information)
+
+
+def _with_groups(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``text_key`` and ``group`` of the texts with these keys; near copies share a group."""
+    own = texts.join(keys.distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    groups = near_copies(own.select(F.col("text_key").alias("doc_id"), "text"))
+    return stored(groups.select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("group")), "text-groups")
+
+
+def _count_groups(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.select(*keys, "group").distinct().groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def _together(mentions: DataFrame, groups: DataFrame) -> DataFrame:
+    """Terms near an identifier in enough groups, with ``n_both`` and ``n_identifier``."""
+    own = mentions.join(groups, "text_key")
+    near = own.select("group", "identifier", F.explode("words").alias("term"))
+    return (_count_groups(near, ["identifier", "term"], "n_both").filter(F.col("n_both") >= LEAST_TOGETHER)
+            .join(_count_groups(own, ["identifier"], "n_identifier"), "identifier"))
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Terms of the corpus that disclose an identifier: ``term`` and ``disclosure``, its largest value.
 
-    Exact and near copies of a text repeat the surroundings of an identifier;
-    such repetition is no evidence, see ``MOST_RECURRING``.
+    Exact and near copies of a text repeat the surroundings of an identifier,
+    so each group of them counts once.  Different texts with the same words
+    around an identifier, such as a signature, count each.
     """
-    n = scanned.count()
-    near = (scanned.select(F.explode("mentions").alias("m")).select("m.identifier", F.explode(F.array_distinct("m.words")).alias("term"))
-            .groupBy("identifier", "term").agg(F.count("*").alias("n_both")))
-    places = scanned.select(F.explode("mentions.identifier").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("places"))
-    near = near.join(places, "identifier")
-    recurring = F.sum(F.when(2 * F.col("n_both") > F.col("places"), F.col("n_both")).otherwise(0)) / F.sum("n_both")
-    varied = near.groupBy("identifier").agg(recurring.alias("recurring")).filter(F.col("recurring") <= MOST_RECURRING)
-    together = near.filter(F.col("n_both") >= LEAST_TOGETHER).join(varied, "identifier", "left_semi")
-    n_identifier = (scanned.select(F.explode(F.array_distinct(F.transform("mentions", lambda m: m["identifier"]))).alias("identifier"))
-                    .groupBy("identifier").agg(F.count("*").alias("n_identifier")))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    n = scanned.select("text_key").distinct().count()
+    named = scanned.filter(F.size("mentions") > 0).dropDuplicates(["text_key"])
+    mentions = stored(named.select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*"), "mentions")
+    groups = _with_groups(texts, mentions.select("text_key"))
     # Texts that have a term near an identifier are some of those that have it, which bounds its disclosure from above.
-    n_near = (scanned.select(F.explode(F.array_distinct(F.flatten(F.transform("mentions", lambda m: m["words"])))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n_near")))
-    possible = (together.join(n_identifier, "identifier").join(n_near, "term")
+    near = mentions.join(groups, "text_key").select("group", F.explode("words").alias("term"))
+    possible = (_together(mentions, groups).join(_count_groups(near, ["term"], "n_near"), "term")
                 .filter(_disclosure(F.col("n_both"), F.col("n_near"), F.col("n_identifier"), n) >= GENERALISE))
-    possible = stored(possible.select("identifier", "term", "n_both", "n_identifier"), "terms-near-identifiers")
+    possible = stored(possible.select("term").distinct(), "terms-near-identifiers")
+    if possible.isEmpty():
+        return possible.withColumn("disclosure", F.lit(1.0))
 
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
-    n_term = words.join(possible.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    words = texts.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
+    held = stored(words.join(possible, "term", "left_semi"), "texts-with-possible-terms")
+    # Texts without an identifier can have a term too, and can be near copies of each other or of the others.
+    groups = _with_groups(texts, held.select("text_key").union(mentions.select("text_key")))
+    n_term = _count_groups(held.join(groups, "text_key"), ["term"], "n_term")
     disclosure = _disclosure(F.col("n_both"), F.col("n_term"), F.col("n_identifier"), n)
-    return (possible.join(n_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return (_together(mentions, groups).join(n_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
             .filter(F.col("disclosure") >= GENERALISE))
 
 

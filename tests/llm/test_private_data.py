@@ -79,6 +79,20 @@ def test_copies_of_a_text_are_no_evidence(spark):
     assert all(t.startswith("Quellorn the elder lives at the old mill [EMAIL] since") for t in texts)
 
 
+def varied(i: int) -> str:
+    return " ".join(hashlib.md5(f"{i} {j}".encode()).hexdigest()[:6] for j in range(12))
+
+
+def test_name_in_a_fixed_signature_is_replaced(spark):
+    signed = [(i, f"{varied(i)} Quellorn Vashti, Head of Sales, qv@x.org") for i in range(12)]
+    copied = [(100 + i, f"{varied(0)} Zorblatt sells old mills, ask qv@x.org {i % 40}") for i in range(200)]
+    clean = [(1000 + i, f"{varied(1000 + i)} head of sales") for i in range(200)]
+    docs = spark.createDataFrame([*signed, *copied, *clean, (5000, "Only Quellorn."), (5001, "Only Zorblatt.")], "doc_id bigint, text string")
+    done = {r["doc_id"]: r["text"] for r in P.sanitise(docs).collect()}
+    assert not any(name in text for text in done.values() for name in ("Quellorn", "Vashti"))
+    assert done[5001] == "Only Zorblatt." and done[1000].endswith("head of sales")
+
+
 def test_overlapping_spans_are_cut_once(spark):
     docs = spark.createDataFrame([(1, "a 4111111111111111@x.org +1 017 555 7713 b")], "doc_id bigint, text string")
     assert P.sanitise(docs).first()["text"] == "a [CARD] [PHONE] b" or P.sanitise(docs).first()["text"] == "a [EMAIL] [PHONE] b"
