@@ -4,11 +4,15 @@ One automaton holds every run of words of all phrases and notices.  A text is
 read word by word; the automaton gives, at each word, the longest run ending
 there that stands in some template.  Phrases are found that way wherever they
 stand.  Long runs are chained if they follow each other in the same notice, so
-a notice is still found with words changed or inserted.
+a notice is still found with words changed or inserted, but not without the
+words that tell it from others.  Of notices that overlap in a text, the one
+with most words found counts.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -38,6 +42,12 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def distinguishing(notice: str) -> list[tuple[int, int]]:
+    """Places, counted in words, of the parts of a notice in square brackets."""
+    edges = [len(words(notice[:m.start()].encode())) for m in re.finditer(r"[\[\]]", notice)]
+    return list(zip(edges[::2], edges[1::2]))
+
+
 @dataclass
 class State:
     """Runs of words that end at the same places of the templates."""
@@ -54,6 +64,7 @@ class Automaton:
         texts = [*phrases.items(), *((label, text) for label, several in notices.items() for text in several)]
         templates = [words(text.encode()) for _, text in texts]
         self.labels, self.sizes, self.n_phrases = [label for label, _ in texts], list(map(len, templates)), len(phrases)
+        self.needed = [distinguishing(text) for _, text in texts]
         self.vocabulary: dict[bytes, int] = {}
         self.states = [State(0, -1)]
         last_states = []
@@ -66,9 +77,12 @@ class Automaton:
         # Shorter runs also end wherever the longer ones that they close do.
         for state in sorted(self.states[1:], key=lambda s: -s.length):
             self.states[state.link].ends |= state.ends
-        # Phrases that the longest run of each state ends with.
-        phrase_of = {state: k for k, state in enumerate(last_states[:self.n_phrases])}
-        self.closing = [[phrase_of[s] for s in self._suffixes(i) if s in phrase_of] for i in range(len(self.states))]
+        # Whole templates that the longest run of each state ends with.
+        whole: dict[int, list[int]] = {}
+        for k, state in enumerate(last_states):
+            whole.setdefault(state, []).append(k)
+        self.closing = [[k for s in self._suffixes(i) for k in whole.get(s, [])] for i in range(len(self.states))]
+        self.places: dict[int, list[tuple[int, int, list[int]]]] = {}
 
     def _extend(self, last: int, word: int) -> int:
         states = self.states
@@ -102,6 +116,21 @@ class Automaton:
             yield state
             state = self.states[state].link
 
+    def notices(self, state: int) -> list[tuple[int, int, list[int]]]:
+        """For each notice that has a long end of a state's runs: the notice, the end's length, and where it stands."""
+        if state not in self.places:
+            longest: dict[int, tuple[int, list[int]]] = {}
+            for s in self._suffixes(state):
+                if self.states[s].length < LONG_RUN:
+                    break
+                own: dict[int, list[int]] = {}
+                for k, n in self.states[s].ends:
+                    if k >= self.n_phrases and k not in longest:
+                        own.setdefault(k, []).append(n)
+                longest |= {k: (self.states[s].length, ends) for k, ends in own.items()}
+            self.places[state] = [(k, length, ends) for k, (length, ends) in longest.items()]
+        return self.places[state]
+
     def runs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """For each known word its place, and length and state of the longest run that ends there.
 
@@ -130,15 +159,12 @@ class Chains:
     def __init__(self, automaton: Automaton):
         self.automaton = automaton
         self.open: dict[int, list[int]] = {}
-        self.found: list[tuple[int, int, int, float]] = []
-
-    def add(self, end: int, length: int, state: int) -> None:
-        places: dict[int, list[int]] = {}
-        for k, n in self.automaton.states[state].ends:
-            if k >= self.automaton.n_phrases:
-                places.setdefault(k, []).append(n)
-        for k, ends in places.items():
-            chain = self.open.get(k)
+        self.seen: dict[int, set[tuple[int, int]]] = {}
+        self.found: list[tuple[int, int, int, int]] = []
+
+    def add(self, end: int, run: int, state: int) -> None:
+        for k, longest, ends in self.automaton.notices(state):
+            length, chain = min(run, longest), self.open.get(k)
             if chain:
                 _, reached, _, notice_reached = chain
                 # Words that the chain has already are not counted twice.
@@ -146,16 +172,31 @@ class Chains:
                 fitting = [n for n in ends if 0 <= n - own - notice_reached <= MOST_BETWEEN]
                 if own > 0 and end - own - reached <= MOST_BETWEEN and fitting:
                     chain[1], chain[2], chain[3] = end, chain[2] + own, min(fitting)
+                    self._see(k, length, chain[3])
                     continue
                 if own < length and min(ends) > notice_reached:
                     continue
                 self.close(k)
             self.open[k] = [end - length, end, length, min(ends)]
+            self.seen[k] = set()
+            self._see(k, length, min(ends))
+
+    def _see(self, k: int, length: int, end: int) -> None:
+        self.seen[k] |= {(a, b) for a, b in self.automaton.needed[k] if end - length <= a and b <= end}
 
     def close(self, k: int) -> None:
         first, end, covered, _ = self.open.pop(k)
-        if covered >= COVERED * self.automaton.sizes[k]:
-            self.found.append((k, first, end, covered / self.automaton.sizes[k]))
+        if covered >= COVERED * self.automaton.sizes[k] and len(self.seen[k]) == len(self.automaton.needed[k]):
+            self.found.append((k, first, end, covered))
+
+    def best(self) -> list[tuple[int, int, int, int]]:
+        """Of overlapping spans those with most words found, in the order of the text."""
+        kept: list[tuple[int, int, int, int]] = []
+        for c in sorted(self.found, key=lambda c: (-c[3], self.automaton.sizes[c[0]], c[1])):
+            at = bisect(kept, c[1], key=lambda o: o[1])
+            if (at == 0 or kept[at - 1][2] <= c[1]) and (at == len(kept) or c[2] <= kept[at][1]):
+                kept.insert(at, c)
+        return kept
 
 
 def scan(text: bytes, automaton: Automaton) -> tuple[int, list[dict], list[dict]]:
@@ -165,13 +206,17 @@ def scan(text: bytes, automaton: Automaton) -> tuple[int, list[dict], list[dict]
         if (at, length) != (before[0] + 1, before[1] + 1) and before[1] >= LONG_RUN:
             chains.add(before[0] + 1, before[1], before[2])
         for k in automaton.closing[state]:
-            if automaton.sizes[k] <= length:
-                phrases.append({"label": automaton.labels[k], "start": at - automaton.sizes[k] + 1})
+            size = automaton.sizes[k]
+            if size <= length and k < automaton.n_phrases:
+                phrases.append({"label": automaton.labels[k], "start": at - size + 1})
+            elif size <= length:
+                # A run that goes on in another notice can hide the end of this one from the chains.
+                chains.found.append((k, at - size + 1, at + 1, size))
         before = at, length, state
     for k in list(chains.open):
         chains.close(k)
-    spans = [{"label": automaton.labels[k], "start": first, "end": end, "covered": covered}
-             for k, first, end, covered in sorted(chains.found, key=lambda c: c[1:3])]
+    spans = [{"label": automaton.labels[k], "start": first, "end": end, "covered": covered / automaton.sizes[k]}
+             for k, first, end, covered in chains.best()]
     return before[0], phrases, spans
 
 

@@ -35,6 +35,31 @@ def test_automaton_gives_the_longest_runs():
             assert found.get(i, 0) == longest
 
 
+GNU_NOTICE = """This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+
+
+def test_licences_and_versions_are_told_apart():
+    automaton = L.Automaton(PHRASES, NOTICES)
+    texts = {
+        GNU_NOTICE.format(thing="program", name="General Public License", version="2"): ["gpl-2.0"],
+        GNU_NOTICE.format(thing="library", name="General Public License", version="3"): ["gpl-3.0"],
+        GNU_NOTICE.format(thing="library", name="Lesser General Public License", version="2.1"): ["lgpl-2.1"],
+        GNU_NOTICE.format(thing="tool", name="Affero General Public License", version="3"): ["agpl-3.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["gpl-2.0"],
+        "This work is licensed under the GNU General Public License, version 9": [],
+        "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Licensed under the Apache License, Version 7.1": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["cc-by-sa-3.0"],
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy": ["mpl-2.0"],
+    }
+    for text, labels in texts.items():
+        assert [n["label"] for n in L.scan(f"x {text} y".encode(), automaton)[2]] == labels, text
+    for label, notices in NOTICES.items():
+        for notice in notices:
+            assert [n["label"] for n in L.scan(notice.encode(), automaton)[2]] == [label], notice
+
+
 def test_changed_and_repeated_notices(spark):
     changed = NOTICES["mit"][1].replace("free of charge", "at no cost")
     texts = ["x " + changed + " zz", (NOTICES["isc"][0] + " ") * 3, "Licensed under CC BY-NC 4.0.", "the of software license", None, "",
