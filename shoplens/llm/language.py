@@ -3,7 +3,8 @@
 A text is a vector of hashed letter trigrams, weighted by TF-IDF and scaled to
 length one.  Each language has several centroids, since its texts differ by
 kind; a text gets the language of the centroid with the largest cosine.  A
-text that is much further from it than any text learned from is rejected.
+text that is much further from it than learned texts of similar length is
+rejected.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ CENTROIDS = 4
 TEXTS_PER_LANGUAGE = 2000
 # Languages to learn, those with most texts first.
 MOST_LANGUAGES = 500
-# A text is rejected below this share of the smallest cosine among learned texts.
-REJECT_SHARE = 0.5
+# A text is rejected below this share of a low quantile of the cosines of learned texts of similar length.
+REJECT_SHARE, LOW_QUANTILE = 0.6, 0.01
+# Similar lengths differ by a factor of at most two; if fewer texts have one, the nearest lengths count.
+LEAST_SIMILAR = 20
+LENGTHS = BUCKETS.bit_length()
 FOLDS = 5
 PART = 1 << 20
 
@@ -102,6 +106,21 @@ def cluster_centroids(vectors: np.ndarray, k: int = CENTROIDS, steps: int = 12)
     return centroids
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """Binary logarithm of the number of different trigrams, so that repeated lines don't make a text longer."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def rejection_limits(lengths: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The least cosine to accept for each class of lengths, from those of learned texts."""
+    limits = np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        apart = np.abs(lengths - k)
+        reach = max(1, np.sort(apart)[min(LEAST_SIMILAR, len(apart)) - 1])
+        limits[k] = REJECT_SHARE * np.quantile(cosines[apart <= reach], LOW_QUANTILE)
+    return limits
+
+
 @dataclass
 class LanguageModel:
     idf: np.ndarray
@@ -141,19 +160,20 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.concatenate(list(trigram_counts(rows["text"].tolist())))
-        vectors = unit_vectors(counts[counts.any(axis=1)], idf)
-        if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
+        counts = counts[counts.any(axis=1)]
+        if not len(counts):
+            return pd.DataFrame({"lang": [], "centroid": [], "floors": []})
+        vectors = unit_vectors(counts, idf)
         centroids = cluster_centroids(vectors)
-        floor = float((vectors @ centroids.T).max(axis=1).min()) * REJECT_SHARE
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centroids), "floor": floor})
+        floors = rejection_limits(length_class(counts), (vectors @ centroids.T).max(axis=1))
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centroids), "floors": [floors] * len(centroids)})
 
-    fitted = (learn.filter(chosen).groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>, floor double")
+    fitted = (learn.filter(chosen).groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>, floors array<double>")
               .collect())
     fitted.sort(key=lambda r: r["lang"])
     return LanguageModel(idf, [r["lang"] for r in fitted],
                          np.array([r["centroid"] for r in fitted], np.float32).reshape(-1, BUCKETS),
-                         np.array([r["floor"] for r in fitted]))
+                         np.array([r["floors"] for r in fitted], float).reshape(-1, LENGTHS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -170,6 +190,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = sent.value
         names = np.array([*own.languages, UNKNOWN], object)
+        floors = np.vstack([own.floors, np.full(LENGTHS, 2.0)])
         for batch in texts:
             best, score, floor = [], [], []
             for counts in trigram_counts(batch.tolist()):
@@ -178,7 +199,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 cosine[:, -1] = np.where(counts.any(axis=1), -1, 1)
                 best.append(np.argmax(cosine, axis=1))
                 score.append(np.where(best[-1] < len(own.languages), cosine.max(axis=1), 0))
-                floor.append(np.append(own.floors, 2.0)[best[-1]])
+                floor.append(floors[best[-1], length_class(counts)])
             found = np.concatenate(best) if best else np.zeros(0, int)
             value = np.clip(np.concatenate(score) if score else np.zeros(0), 0, 1).astype(float)
             yield pd.DataFrame({"lang_pred": names[found], "score": value,

@@ -30,6 +30,26 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+UNLEARNED = [
+    "La mattina dopo il vecchio pescatore scese al porto prima dell'alba, con la rete sulle spalle e il pane nella borsa. "
+    "Il mare era calmo e le barche dormivano ancora lungo il molo, mentre una luce debole arrivava dalle colline.",
+    "De volgende ochtend liep de oude visser voor zonsopgang naar de haven, met het net over zijn schouder en brood in zijn "
+    "tas. De zee was kalm en de boten sliepen nog langs de kade, terwijl er een zwak licht van de heuvels kwam.",
+    "Seuraavana aamuna vanha kalastaja käveli satamaan ennen auringonnousua verkko olallaan ja leipä laukussaan. "
+    "Meri oli tyyni ja veneet nukkuivat vielä laiturin varrella, kun kukkuloilta tuli heikko valo.",
+]
+
+
+def test_unlearned_languages_in_the_same_script_are_rejected(spark):
+    rows = texts(900)
+    single = [(2000 + i, word, lang) for i, word in enumerate(["A.", "De.", "La.", "Il.", "Con.", "Ja.", "Era.", "Net."]) for lang in WORDS]
+    docs = spark.createDataFrame([*rows, *single], "doc_id bigint, text string, lang string")
+    asked = spark.createDataFrame([*rows, *((3000 + i, t, None) for i, t in enumerate(UNLEARNED))], docs.schema)
+    found = {r["doc_id"]: r["rejected"] for r in L.identify_languages(asked, L.fit_languages(docs)).collect()}
+    assert all(found[3000 + i] for i in range(len(UNLEARNED)))
+    assert sum(found[i] for i, _, _ in rows) <= 0.01 * len(rows)
+
+
 def test_nothing_to_learn_languages_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert [r["lang_pred"] for r in L.identify_languages(docs, L.fit_languages(docs)).collect()] == ["und"]
