@@ -67,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     """Each document 0, 1 or more times, in a global random order, so that sources reach their weights.
 
     All columns are kept and ``copy`` (from 0) is added, replacing a column of
-    that name.  Rows with equal ids get equal numbers of copies.  An empty
+    that name.  Rows with equal ids get equal numbers of copies,
+    as do rows without an id that have equal texts.  An empty
     table gives an empty table; null and empty texts are repeated like the
     other rows of their source.
     """
@@ -75,16 +76,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     rates = stored(source_rates(docs, weights).select(
         F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("table").alias("_table")), "source-rates")
 
+    # Null for rows with an id, and hashes pass over nulls.
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+
     def draw(j: Column) -> Column:
-        u = uniform(F.col("doc_id"), F.lit(seed), j)
+        u = uniform(F.col("doc_id"), F.lit(seed), j, unnamed)
         return F.size(F.filter("_table", lambda c: c <= u))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, j: n + draw(j))
     copies = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_count", count)
               .filter(F.col("_count") > 0)
               .select(*own, F.explode(F.sequence(F.lit(0), F.col("_count") - 1)).alias("copy")))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed))
-    return copies.repartition(place).sortWithinPartitions(F.xxhash64("copy", "doc_id", F.lit(seed + 1)))
+    place = F.xxhash64("doc_id", "copy", F.lit(seed), unnamed)
+    return copies.repartition(place).sortWithinPartitions(F.xxhash64("copy", "doc_id", F.lit(seed + 1), unnamed))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

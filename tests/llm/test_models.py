@@ -90,6 +90,12 @@ def test_sources_reach_their_weights(spark):
     assert set(weighted) == {"a", "c"} and 2.5 < weighted["c"] / weighted["a"] < 3.5
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i:04}", "a") for i in range(600)] + [(i, "some text", "b") for i in range(200)]
+    mixed = M.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert 300 < mixed.filter("source = 'a'").count() < 500
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (1, None, None), (None, "", "s"), (2, "ab", "s")], "doc_id bigint, text string, source string")
     counts = {(r["doc_id"], r["text"], r["source"]) for r in M.mix_sources(docs).collect()}
