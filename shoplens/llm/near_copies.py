@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import join_groups, stored
 from shoplens.sources.tables import read_table
 
 PERCENT = 75
@@ -37,8 +37,6 @@ WORDS = 16
 ROWS_AT_ONCE = 512
 # Ids are sent to all executors only up to this number (16 MB).
 BROADCAST_IDS = 2_000_000
-# As many of the largest groups are sent to their rows, wherever these lie.
-LARGEST_GROUPS = 10_000
 
 _FACTORS = mix(np.arange(1, ROWS * PER_KEY + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -119,19 +117,6 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_same, "a bigint, b bigint")
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Add to each row its group's columns; ``groups`` has one row per ``key`` and its ``size``.
-
-    The largest groups, a bounded number, are broadcast.  So the rows of a
-    group that holds much of the table stay spread over all tasks, and only
-    rows of smaller groups are shuffled by the key.
-    """
-    largest = groups.orderBy(F.desc("size"), key).limit(LARGEST_GROUPS)
-    largest = F.broadcast(stored(largest.drop("size"), "largest-groups"))
-    others = groups.drop("size").join(largest, key, "left_anti")
-    return rows.join(largest, key).unionByName(rows.join(largest, key, "left_anti").join(others, key))
-
-
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -154,7 +139,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "id", F.explode(F.array(F.xxhash64("key", "band"), F.xxhash64("key", F.col("band") + 1))).alias("tile"))
     pivots = tiles.groupBy("tile").agg(F.min("id").alias("pivot"), F.max("id").alias("last"), F.count("*").alias("size"))
     pivots = stored(pivots.filter("pivot < last").drop("last"), "pivots")
-    tiles = stored(_join_groups(tiles, pivots, "tile"), "tiles")
+    tiles = stored(join_groups(tiles, pivots, "tile"), "tiles")
 
     first = tiles.filter("id > pivot").groupBy("id").agg(F.min("pivot").alias("pivot"))
     first = stored(_possible(first.select(F.col("pivot").alias("a"), F.col("id").alias("b")), own), "pairs")
@@ -171,7 +156,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = stored(connected_components(links.union(_links(pairs, texts))), "components")
 
     placed = firsts.join(groups, "id", "left").select("digest", "size", F.coalesce("component", "id").alias("component"))
-    found = _join_groups(sketches.select("doc_id", "n", "digest"), placed, "digest")
+    found = join_groups(sketches.select("doc_id", "n", "digest"), placed, "digest")
     return (texts.select("doc_id").join(found, "doc_id", "left").groupBy("doc_id")
             .agg(F.coalesce(F.max("n"), F.lit(0)).alias("n_shingles"),
                  F.coalesce(F.min("component"), F.col("doc_id")).alias("component_id")))

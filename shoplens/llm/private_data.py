@@ -11,6 +11,11 @@ about an identifier is estimated from the whole corpus:
 This is 1 if the term occurs with the identifier only, and 0 if both are
 independent.  Terms above one threshold are generalised, and those above a
 higher one are removed, wherever they occur.
+
+Exact copies of a text count once.  A near copy counts as its share of a text:
+one divided by the number of texts that share at least three of its eight
+minimum hashes of five-word shingles.  So a group of near copies is about one
+text in every number above, however large it is.
 """
 
 from __future__ import annotations
@@ -20,9 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_copies import near_copies
 from shoplens.llm.spans import with_spans
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import join_groups, stored
 from shoplens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,6 +46,8 @@ NOT_WORD = r"[^\p{L}\p{N}]+"
 
 # Words on each side of an identifier that are looked at, and the bytes that hold them.
 WINDOW, WINDOW_BYTES = 5, 120
+# A text's minimum hashes, and how many of them near copies share: fewer with a chance below 0.5 % at a similarity of 0.75.
+HASHES, SHARED, SHINGLE = 8, 3, 5
 # A term must stand near an identifier in at least so many texts that aren't near copies of each other.
 LEAST_TOGETHER = 3
 GENERALISE, REMOVE = 0.9, 0.98
@@ -97,69 +103,87 @@ def _mentions(kind: str) -> Column:
                                                 _words_near(F.col("text"), s).alias("words")))
 
 
+def _minimum_hashes(docs: DataFrame) -> DataFrame:
+    """Add ``hashes``: for each hash function the least value of the text's shingles.
+
+    A text of fewer than five words is one shingle.
+    """
+    words = F.transform(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (SHINGLE - 1), F.lit(1)))
+    docs = docs.withColumn("_words", words).withColumn(
+        "_shingles", F.transform(starts, lambda at: F.xxhash64(F.slice("_words", at, F.lit(SHINGLE)))))
+
+    def least(k: int) -> Column:
+        return F.array_min(F.transform("_shingles", lambda s: F.xxhash64(s, F.lit(k))))
+
+    return docs.withColumn("hashes", F.array(*map(least, range(HASHES)))).drop("_words", "_shingles")
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Identifiers of each row with the words around them; the texts themselves aren't kept.
 
     ``text_key`` is equal for equal texts.  Other columns of ``docs`` but ``doc_id`` are left out.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = find_identifiers(texts)
-    return found.select("doc_id", F.xxhash64("text").alias("text_key"), *KINDS,
+    found = _minimum_hashes(find_identifiers(texts))
+    return found.select("doc_id", F.xxhash64("text").alias("text_key"), *KINDS, "hashes",
                         F.concat(*map(_mentions, KINDS)).alias("mentions"))
 
 
-def _disclosure(n_both: Column, n_term: Column, n_identifier: Column, n: int) -> Column:
-    information = F.log(F.lit(float(n)) / n_identifier)
-    return F.when(information > 0, F.log(n_both * F.lit(float(n)) / (n_term * n_identifier)) / information)
+def text_weights(scanned: DataFrame) -> tuple[DataFrame, float]:
+    """``text_key`` and ``weight`` of the texts that have near copies, and the weight of all texts together."""
+    texts = scanned.groupBy("text_key").agg(F.first("hashes").alias("hashes"))
+    keys = stored(texts.select("text_key", F.explode("hashes").alias("key")), "text-hashes")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+                    .withColumn("texts", F.col("size")), "shared-hashes")
+    copied = (join_groups(keys, shared, "key").groupBy("text_key")
+              .agg(F.get(F.sort_array(F.collect_list("texts"), False), F.lit(SHARED - 1)).alias("texts")))
+    copied = stored(copied.filter("texts > 1").select("text_key", (1 / F.col("texts")).alias("weight")), "text-weights")
+    less = copied.agg(F.sum(1 - F.col("weight"))).first()[0] or 0.0
+    return copied, keys.count() / HASHES - less
 
 
-def _with_groups(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``text_key`` and ``group`` of the texts with these keys; near copies share a group."""
-    own = texts.join(keys.distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    groups = near_copies(own.select(F.col("text_key").alias("doc_id"), "text"))
-    return stored(groups.select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("group")), "text-groups")
+def _weigh(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The weight of the different texts for each combination of ``keys``."""
+    return rows.groupBy("text_key", *keys).agg(F.first("weight").alias("weight")).groupBy(*keys).agg(F.sum("weight").alias(name))
 
 
-def _count_groups(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return rows.select(*keys, "group").distinct().groupBy(*keys).agg(F.count("*").alias(name))
-
-
-def _together(mentions: DataFrame, groups: DataFrame) -> DataFrame:
-    """Terms near an identifier in enough groups, with ``n_both`` and ``n_identifier``."""
-    own = mentions.join(groups, "text_key")
-    near = own.select("group", "identifier", F.explode("words").alias("term"))
-    return (_count_groups(near, ["identifier", "term"], "n_both").filter(F.col("n_both") >= LEAST_TOGETHER)
-            .join(_count_groups(own, ["identifier"], "n_identifier"), "identifier"))
+def _disclosure(n_both: Column, n_term: Column, n_identifier: Column, n: float) -> Column:
+    information = F.log(F.lit(n) / n_identifier)
+    # Sums of weights differ in their last digits from run to run.
+    return F.when(information > 0, F.round(F.log(n_both * F.lit(n) / (n_term * n_identifier)) / information, 9))
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Terms of the corpus that disclose an identifier: ``term`` and ``disclosure``, its largest value.
 
     Exact and near copies of a text repeat the surroundings of an identifier,
-    so each group of them counts once.  Different texts with the same words
-    around an identifier, such as a signature, count each.
+    so each group of them counts about once.  Different texts with the same
+    words around an identifier, such as a signature, count each.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    n = scanned.select("text_key").distinct().count()
-    named = scanned.filter(F.size("mentions") > 0).dropDuplicates(["text_key"])
-    mentions = stored(named.select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*"), "mentions")
-    groups = _with_groups(texts, mentions.select("text_key"))
+    weights, n = text_weights(scanned)
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        return rows.join(weights, "text_key", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+
+    named = scanned.filter(F.size("mentions") > 0).select("text_key", F.explode("mentions").alias("m"))
+    mentions = stored(weighted(named.select("text_key", "m.*").distinct()), "mentions")
+    near = mentions.select("text_key", "weight", "identifier", F.explode("words").alias("term"))
+    together = (_weigh(near, ["identifier", "term"], "n_both").filter(F.col("n_both") >= LEAST_TOGETHER - 1e-9)
+                .join(_weigh(mentions, ["identifier"], "n_identifier"), "identifier"))
+    together = stored(together, "terms-near-identifiers")
     # Texts that have a term near an identifier are some of those that have it, which bounds its disclosure from above.
-    near = mentions.join(groups, "text_key").select("group", F.explode("words").alias("term"))
-    possible = (_together(mentions, groups).join(_count_groups(near, ["term"], "n_near"), "term")
+    possible = (together.join(_weigh(near, ["term"], "n_near"), "term")
                 .filter(_disclosure(F.col("n_both"), F.col("n_near"), F.col("n_identifier"), n) >= GENERALISE))
-    possible = stored(possible.select("term").distinct(), "terms-near-identifiers")
+    possible = stored(possible.select("term").distinct(), "possible-terms")
     if possible.isEmpty():
         return possible.withColumn("disclosure", F.lit(1.0))
 
-    words = texts.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
-    held = stored(words.join(possible, "term", "left_semi"), "texts-with-possible-terms")
-    # Texts without an identifier can have a term too, and can be near copies of each other or of the others.
-    groups = _with_groups(texts, held.select("text_key").union(mentions.select("text_key")))
-    n_term = _count_groups(held.join(groups, "text_key"), ["term"], "n_term")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    words = texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
+    n_term = _weigh(weighted(words.join(possible, "term", "left_semi")), ["term"], "n_term")
     disclosure = _disclosure(F.col("n_both"), F.col("n_term"), F.col("n_identifier"), n)
-    return (_together(mentions, groups).join(n_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-            .filter(F.col("disclosure") >= GENERALISE))
+    return together.join(n_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE)
 
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -186,7 +210,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     terms = stored(revealing_terms(docs, scanned), "revealing-terms")
     spans = stored(term_spans(docs, terms), "term-spans")
     none = F.array().cast(spans.schema[TERM].dataType)
-    return (scanned.drop("mentions").join(spans, "text_key", "left")
+    return (scanned.drop("mentions", "hashes").join(spans, "text_key", "left")
             .withColumn(TERM, F.coalesce(TERM, none)))
 
 

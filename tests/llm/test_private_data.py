@@ -1,6 +1,7 @@
 """Identifiers against a plain search with re; all texts and persons are made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -93,6 +94,35 @@ def test_name_in_a_fixed_signature_is_replaced(spark):
     assert done[5001] == "Only Zorblatt." and done[1000].endswith("head of sales")
 
 
+def test_disclosure_equals_a_plain_count(spark):
+    draw, names = random.Random(4), ["anna", "bo", "cleo", "dan"]
+    rows = [f"{varied(i)} {draw.choice(names)} of {draw.choice(['x', 'y', 'z'])}@x.org {varied(-i)}" if i % 3 == 0 else
+            f"{varied(i)} {draw.choice([*names[:2], 'others', 'no one'])} {varied(-i)}" for i in range(400)]
+    rows += [f"{varied(i)} unique{i % 2} at v{i % 2}@x.org" for i in range(1000, 1010)]
+    docs = spark.createDataFrame(list(enumerate([*rows, *rows[:50]])), "doc_id bigint, text string")
+    found = {r["term"]: r["disclosure"] for r in P.revealing_terms(docs, P.scan(docs)).collect()}
+
+    words = [set(re.split(r"\W+", text)) for text in rows]
+    near = [(m[0], re.split(r"\W+", t[:m.start()])[-6:-1] + re.split(r"\W+", t[m.end():])[1:6])
+            for t in rows if (m := re.search(r"\w@x.org|\w\d@x.org", t))]
+    want: dict[str, float] = {}
+    for who in {w for w, _ in near}:
+        own = [terms for w, terms in near if w == who]
+        for term in {t for terms in own for t in terms}:
+            both, n_term, n = sum(term in terms for terms in own), sum(term in w for w in words), len(rows)
+            if both >= 3:
+                want[term] = max(want.get(term, 0), math.log(both * n / n_term / len(own)) / math.log(n / len(own)))
+    want = {t: d for t, d in want.items() if d >= P.GENERALISE}
+    assert want.keys() == found.keys() >= {"unique0", "unique1"} and all(abs(found[t] - d) < 0.02 for t, d in want.items())
+
+
+def test_large_groups_of_near_copies_weigh_about_one(spark):
+    changed = [" ".join(w if random.Random(f"{i} {k}").random() > 0.02 else f"new{i}" for k, w in enumerate(varied(7).split() * 1 + [
+        f"word{j}" for j in range(100)])) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*changed, *[varied(i) for i in range(100, 200)]])), "doc_id bigint, text string")
+    assert 100 <= P.text_weights(P.scan(docs))[1] < 103
+
+
 def test_overlapping_spans_are_cut_once(spark):
     docs = spark.createDataFrame([(1, "a 4111111111111111@x.org +1 017 555 7713 b")], "doc_id bigint, text string")
     assert P.sanitise(docs).first()["text"] == "a [CARD] [PHONE] b" or P.sanitise(docs).first()["text"] == "a [EMAIL] [PHONE] b"
