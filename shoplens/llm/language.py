@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import stored
 from shoplens.sources.tables import read_table
 
 BUCKETS = 4096
@@ -27,8 +28,8 @@ CENTROIDS = 4
 # Centroids are fitted on about this many texts of each language, chosen by a
 # hash of the id; document frequencies come from all texts to learn from.
 TEXTS_PER_LANGUAGE = 2000
-# Languages to learn, those with most texts first.
-MOST_LANGUAGES = 500
+# Every language has at least one centroid, and several as long as all together are at most so many (128 MB).
+MOST_CENTROIDS = 8192
 # A text is rejected below this share of a low quantile of the cosines of learned texts of similar length.
 REJECT_SHARE, LOW_QUANTILE = 0.6, 0.01
 # Similar lengths differ by a factor of at most two; if fewer texts have one, the nearest lengths count.
@@ -60,30 +61,48 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
-def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Letters with single blanks between words, and the bucket of the trigram that starts at each."""
+def _kept(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case letters or blanks by code point, and which of them count: letters, and a blank after each word."""
     letters = _letters()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
     keep = letters != 32
-    keep[1:] |= keep[:-1]
-    letters = letters[keep]
+    keep[1:] |= keep[:-1].copy()
+    return letters, keep
+
+
+def _buckets(letters: np.ndarray) -> np.ndarray:
     mixed = letters[:-2] * np.uint32(0x9E3779B1) + letters[1:-1] * np.uint32(0x85EBCA77) + letters[2:] * np.uint32(0xC2B2AE3D)
-    return keep, (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(32 - 12)
+    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(32 - 12)
+
+
+def _long_text_counts(text: str) -> np.ndarray:
+    """Counts for one text, read in parts of bounded size; a part begins with the last two letters before it."""
+    total, before, in_word = np.zeros(BUCKETS, np.int64), np.full(1, 32, np.uint32), False
+    for at in range(0, len(text) + 1, PART):
+        letters, keep = _kept(text[at:at + PART] + " " * (at + PART > len(text)))
+        keep[0] |= in_word
+        in_word = letters[-1] != 32
+        letters = np.concatenate([before, letters[keep]])
+        total += np.bincount(_buckets(letters), minlength=BUCKETS)
+        before = letters[-2:]
+    return total
 
 
 def trigram_counts(texts: list[str]) -> Iterator[np.ndarray]:
-    """Counts by bucket of the letter trigrams of each whole text, a matrix for some texts at a time."""
+    """Counts by bucket of the letter trigrams of each whole text, a matrix for some texts at a time.
+
+    A text counts as its words with a single blank before, between and after
+    them, so that a single letter makes one trigram.
+    """
     for group in _groups(texts):
         if len(group) == 1 and len(group[0]) > PART:
-            total = np.zeros(BUCKETS, np.int64)
-            for at in range(0, len(group[0]), PART):
-                total += np.bincount(_trigrams(" " + group[0][at:at + PART] + " ")[1], minlength=BUCKETS)
-            yield total[None, :]
+            yield _long_text_counts(group[0])[None, :]
             continue
-        # Two separators: the second is dropped as a repeated blank, so it never starts a trigram of its own text.
         lengths = np.array([len(t) + 2 for t in group])
-        keep, buckets = _trigrams("".join(f" {t} " for t in group))
-        row = np.repeat(np.arange(len(group)), lengths)[keep][:len(buckets)]
-        yield np.bincount(row * BUCKETS + buckets, minlength=len(group) * BUCKETS).reshape(-1, BUCKETS)
+        letters, keep = _kept("".join(f" {t} " for t in group))
+        keep[np.cumsum(lengths) - lengths] = True
+        row = np.repeat(np.arange(len(group)), lengths)[keep]
+        own = row[:-2] == row[2:]
+        yield np.bincount((row[:-2] * BUCKETS + _buckets(letters[keep]))[own], minlength=len(group) * BUCKETS).reshape(-1, BUCKETS)
 
 
 def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -142,34 +161,46 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(found)], names=["bucket", "n"])
 
 
+def chance(doc_id: str, seed: int) -> Column:
+    """A number from 0 up to 1 that looks random but is always the same for an id."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / F.lit(2.0**53)
+
+
+def _count_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for counts in trigram_counts(batch.column("text").to_pylist()):
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int32).ravel()), BUCKETS).cast(pa.list_(pa.int32()))
+            part = batch.slice(at, len(counts))
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("chance"), lists], names=["lang", "chance", "counts"])
+            at += len(counts)
+
+
 def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from all rows that have a text and a language."""
+    """Learn every language from all rows that have a text and a language."""
     learn = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in learn.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(MOST_LANGUAGES).collect()}
-    total = sum(sizes.values())
+    sizes = stored(learn.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n")), "languages")
+    total, n_languages = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     found = np.zeros(BUCKETS)
     for r in learn.mapInArrow(_frequencies, "bucket bigint, n bigint").groupBy("bucket").sum("n").collect():
         found[r[0]] = r[1]
     idf = (np.log((1 + total) / (1 + np.minimum(found, total))) + 1).astype(np.float32)
-
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
-    chosen = F.lit(False)
-    for lang, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == F.lit(lang)) & (chance < F.lit(1_000_000 * texts_per_language // n)))
+    k = max(1, min(CENTROIDS, MOST_CENTROIDS // max(1, n_languages)))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.concatenate(list(trigram_counts(rows["text"].tolist())))
+        counts = np.stack(rows.sort_values("chance")["counts"].tolist())
         counts = counts[counts.any(axis=1)]
         if not len(counts):
             return pd.DataFrame({"lang": [], "centroid": [], "floors": []})
         vectors = unit_vectors(counts, idf)
-        centroids = cluster_centroids(vectors)
+        centroids = cluster_centroids(vectors, k)
         floors = rejection_limits(length_class(counts), (vectors @ centroids.T).max(axis=1))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centroids), "floors": [floors] * len(centroids)})
 
-    fitted = (learn.filter(chosen).groupBy("lang").applyInPandas(fit, "lang string, centroid array<float>, floors array<double>")
-              .collect())
+    chosen = (learn.withColumn("chance", chance("doc_id", 5)).join(sizes, F.col("lang") == F.col("of"))
+              .filter(F.col("chance") < texts_per_language / F.col("n")).select("text", "lang", "chance"))
+    fitted = (chosen.mapInArrow(_count_vectors, "lang string, chance double, counts array<int>").groupBy("lang")
+              .applyInPandas(fit, "lang string, centroid array<float>, floors array<double>").collect())
     fitted.sort(key=lambda r: r["lang"])
     return LanguageModel(idf, [r["lang"] for r in fitted],
                          np.array([r["centroid"] for r in fitted], np.float32).reshape(-1, BUCKETS),

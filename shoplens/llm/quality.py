@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.language import chance
 from shoplens.sources.tables import read_table
 
 FOLDS = 3
@@ -107,7 +108,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = LABELLED_
     """Learn from the documents with a label; rows without a label or id are left out."""
     labels = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
     share = most_rows / max(1, labels.count())
-    chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    chosen = labels.filter(chance("doc_id", 6) < share)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", _feature_column(F.col("text")).alias("x")).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["x"]))

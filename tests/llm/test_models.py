@@ -1,7 +1,9 @@
 """Language, quality and mixing on texts made up for the test."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from shoplens.llm import language as L
@@ -17,6 +19,30 @@ def texts(n: int, seed: int = 1) -> list[tuple]:
     return [(i, " ".join(draw.choices(WORDS[lang], k=draw.randint(5, 60))), lang) for i in range(n) for lang in [draw.choice(list(WORDS))]]
 
 
+def plain_trigrams(text: str) -> np.ndarray:
+    words = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text).lower().split())} "
+    out = np.zeros(L.BUCKETS, int)
+    for trigram, n in Counter(words[i:i + 3] for i in range(len(words) - 2)).items():
+        out[L._buckets(np.array([ord(c) for c in trigram], np.uint32))[0]] += n
+    return out
+
+
+def test_trigrams_are_those_of_each_text_alone(monkeypatch):
+    draw = random.Random(5)
+    own = ["la", "zu", "I", "", " .", "qu", "é", "..a..", "a b"] + ["".join(draw.choices("abé .1", k=draw.randint(0, 90))) for _ in range(200)]
+    for part in (1 << 20, 37):
+        monkeypatch.setattr(L, "PART", part)
+        draw.shuffle(own)
+        found = np.concatenate(list(L.trigram_counts(own)))
+        assert all((row == plain_trigrams(text)).all() for row, text in zip(found, own)) and len(found) == len(own)
+
+
+def test_a_single_letter_has_a_language(spark):
+    docs = spark.createDataFrame([*texts(300), (901, "I", None), (902, "é", None)], "doc_id bigint, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in L.identify_languages(docs, L.fit_languages(docs)).collect()}
+    assert found[901] in WORDS and found[902] in WORDS
+
+
 def test_languages_of_held_out_texts(spark):
     rows = texts(600)
     odd = [(900, None, "en"), (901, "", "de"), (902, "12 34 !!", "fr"), (903, "the night " * 200_000, None), (904, "ψωμί και νερό " * 20, None)]
