@@ -5,8 +5,10 @@ block of vectors holds one list of partial scores for each group.
 
 1. Each list gives its k best entries.  The k-th best total among them is a
    cutoff that no true result lies below.
-2. The cutoff goes to all blocks.  A total can only reach it if a partial score
-   reaches its share, so each list gives the entries that do.
+2. The cutoff goes to all blocks.  The lengths of two vectors' parts bound their
+   partial scores, and vectors whose bounds stay below the cutoff for every query
+   are skipped.  A total can only reach the cutoff if a partial score reaches its
+   share, so each list gives the entries that do.
 3. The remaining partial scores of those entries are added, which makes their
    totals exact.
 """
@@ -45,22 +47,35 @@ def partial_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]
             for a, b in zip(edges[:-1], edges[1:])]
 
 
+def reachable(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Places of the vectors whose total can reach the cutoff of at least one query."""
+    edges = np.linspace(0, queries.shape[1], LISTS + 1).astype(int)
+    lengths = [np.stack([np.linalg.norm(x[:, a:b], axis=1) for a, b in zip(edges[:-1], edges[1:])], axis=1) for x in (queries, vectors)]
+    # A little more, as lengths are rounded.
+    most = lengths[0] @ lengths[1].T * (1 + 1e-9) + 1
+    return np.flatnonzero((most >= least.astype(np.float64)[:, None] * (1 - 1e-9 * np.sign(least.astype(np.float64)))[:, None]).any(axis=0))
+
+
 def _search(asked: pa.Table, held: pa.Table, k: int, cutoff: bool) -> pa.Table:
     """The first phase for a pair of blocks, or with ``cutoff`` the other two."""
     ids, query_ids = held.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
     out: list[tuple] = []
     if len(ids) and len(query_ids):
         queries, vectors = V.same_width(whole_numbers(asked.column("embedding")), whole_numbers(held.column("embedding")))
-        least = asked.column("cutoff").to_numpy() if cutoff else None
+        least = np.array([-np.inf if c is None else c for c in asked.column("cutoff").to_pylist()], object) if cutoff else None
         at_once = max(1, V.PAIRS // LISTS // len(ids))
         for start in range(0, len(query_ids), at_once):
-            own = query_ids[start:start + at_once]
-            lists = partial_scores(queries[start:start + at_once], vectors)
-            total, other = sum(lists), own[:, None] != ids
+            own, part = query_ids[start:start + at_once], queries[start:start + at_once]
+            places = reachable(part, vectors, least[start:start + at_once]) if cutoff else slice(None)
+            held_ids = ids[places]
+            if not len(held_ids):
+                continue
+            lists = partial_scores(part, vectors[places])
+            total, other = sum(lists), own[:, None] != held_ids
             chosen = np.zeros(total.shape, bool)
             for scores in lists:
                 if cutoff:
-                    bound = least[start:start + at_once, None]
+                    bound = least[start:start + at_once, None].astype(total.dtype)
                     chosen |= LISTS * scores >= bound
                 else:
                     scores = np.where(other, scores, -np.inf)
@@ -71,8 +86,8 @@ def _search(asked: pa.Table, held: pa.Table, k: int, cutoff: bool) -> pa.Table:
                 chosen &= total >= bound
             rows, places = np.nonzero(chosen & other)
             scores = total[rows, places]
-            kept = V.best(rows, ids[places], scores, k)
-            out.append((own[rows[kept]], ids[places[kept]], scores[kept]))
+            kept = V.best(rows, held_ids[places], scores, k)
+            out.append((own[rows[kept]], held_ids[places[kept]], scores[kept]))
     columns = [np.concatenate([p[i] for p in out]) if out else np.zeros(0) for i in range(3)]
     limit = 2**63 - 1
     scores = [max(-limit - 1, min(limit, int(x))) for x in columns[2]]
@@ -99,9 +114,9 @@ def top_scores(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
 
     seen = V.meet(queries, vectors, first, schema, n_queries, n_vectors)
     cutoffs = (V.top(seen, k).groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("score"))
-               .filter(F.col("n") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("cutoff")))
-    asked = queries.join(stored(cutoffs, "cutoffs"), "vec_id", "left").withColumn(
-        "cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
+               .filter(F.col("n") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")))
+    # Queries with fewer than k other vectors have no cutoff.
+    asked = queries.join(stored(cutoffs, "cutoffs"), "vec_id", "left")
     return V.top(V.meet(asked, vectors, second, schema, n_queries, n_vectors), k)
 
 

@@ -1,6 +1,7 @@
 """Vector searches against brute force over random, repeated and unusable vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import nearest as N
@@ -80,6 +81,29 @@ def test_large_components_are_exact(spark):
     assert [i for i, _ in found] == [2, 1, 3] and found[0][1] == 768 * 10**12 * 256 + 256 * 768
 
 
+def test_cutoffs_above_double_precision(spark):
+    # Totals are 2**54 - 1 and a little less; as doubles they would be rounded up.
+    rows = [(0, [2.0**18, 1 / 256]), *[(i, [2.0**20, -(i * 1.0) / 256]) for i in range(1, 9)]]
+    vectors = V.usable_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    found = by_query(T.top_scores(vectors.filter("vec_id = 0"), vectors, 5))
+    scores = [(r["vec_id"], r["score"]) for r in T.top_scores(vectors.filter("vec_id = 0"), vectors, 5).orderBy("rank").collect()]
+    assert [i for i, _ in found[0]] == [1, 2, 3, 4, 5] and scores == [(i, 2**54 - i) for i in range(1, 6)]
+
+
+def test_vectors_below_the_cutoff_are_not_multiplied(monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors = np.concatenate([draw.standard_normal((50, 16)), draw.standard_normal((500, 16)) / 100]).tolist()
+    held = pa.table({"vec_id": pa.array(range(550)), "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+    best = T._search(held.slice(0, 3), held, 5, False)
+    cutoffs = [sorted(s for q, s in zip(best["query_id"].to_pylist(), best["score"].to_pylist()) if q == i)[-5] for i in range(3)]
+    multiplied, plain = [], T.partial_scores
+    monkeypatch.setattr(T, "partial_scores", lambda q, v: multiplied.append(len(v)) or plain(q, v))
+    found = T._search(held.slice(0, 3).append_column("cutoff", pa.array(cutoffs, pa.int64())), held, 5, True)
+    want = expected(dict(enumerate(np.array(vectors))), 1, 5, True)
+    assert sum(multiplied) <= 50 and sorted(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist(), found["score"].to_pylist())) == sorted(
+        (q, i, s) for q in range(3) for i, s in want[q])
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (20, [0.0, 0.0]), (40, [0.5, 0.5])], "vec_id bigint, embedding array<float>")
     index, vectors = N.build_index(few), V.usable_vectors(few)
