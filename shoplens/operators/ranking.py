@@ -4,7 +4,8 @@ A window without ``partitionBy`` moves every row into one task.  The global
 numbering here instead sorts with a range-partitioned shuffle, numbers rows
 inside each sorted partition, and adds the row count of all earlier
 partitions, taken from a table with one row per partition (bounded by the
-shuffle partition count, so broadcasting it is safe).
+shuffle partition count, so broadcasting it is safe).  The sorted rows are
+stored in between: computed twice, they could be cut into other partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.storage import stored
+
 _PART_BITS = 33
 _LOCAL_MASK = (1 << _PART_BITS) - 1
 
@@ -23,10 +26,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """Add a gap-free row number over the whole frame in the given order.
 
     ``order`` must be a total order (end it with a unique key); then the result
-    is deterministic.  The sorted frame is used twice in one plan, and Spark
-    reuses its shuffle for both uses.
+    is deterministic.  The sorted frame is written to the shared folder at once.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = stored(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _PART_BITS))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -62,3 +62,18 @@ def test_global_rank_is_gap_free(spark):
     assert [r["rank"] for r in rows] == list(range(1, 5001))
     expected = sorted(((-(i * 7919 % 101), i) for i in range(5000)))
     assert [(-r["v"], r["id"]) for r in rows] == expected
+
+
+def test_global_rank_keeps_all_rows_of_wide_tables(spark):
+    from pyspark.sql import functions as F
+    from shoplens.operators.ranking import global_row_number
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        df = spark.range(0, 20_000, numPartitions=7).withColumn("wide", F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(8)))
+        ranked = global_row_number(df, [F.col("id").desc()], "rank")
+        found = ranked.filter("id + rank = 20000").agg(F.count("*"), F.countDistinct("wide")).first()
+        assert tuple(found) == (20_000, 20_000)
+    finally:
+        spark.conf.set(setting, before)
