@@ -113,7 +113,7 @@ def with_manifest(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     digest.  Other columns are ignored.  An empty table has an empty result.
     """
     leaves = stored(docs.select("source", "doc_id", leaf_digest().alias("digest"), F.struct("doc_id", *keep).alias("row")), "leaves")
-    leaves = stored(global_row_number(leaves, [F.col("source"), F.col("doc_id"), F.col("digest")], "at", 0), "ordered-leaves")
+    leaves = global_row_number(leaves, [F.col("source"), F.col("doc_id"), F.col("digest")], "at", 0)
     trees = leaves.groupBy(F.col("source").alias("of")).agg(F.min("at").alias("first"), F.count("*").alias("size"))
     trees = stored(global_row_number(trees, [F.col("first")], "tree", 0), "trees")
     nodes = leaves.join(trees, F.col("source").eqNullSafe(F.col("of"))).select(

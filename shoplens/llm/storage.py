@@ -1,41 +1,16 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Tables between the steps of a job, and joins with groups of very different sizes."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# As many of the largest groups are sent to their rows, wherever these lie.
-LARGEST_GROUPS = 10_000
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a temporary folder."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+from shoplens.operators.storage import stored
 
+__all__ = ["join_groups", "stored"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table as Parquet in the shared folder and read it back.
-
-    This cuts the lineage, survives the loss of executors and gives the
-    planner the table's true size, so that it broadcasts only small tables.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+# As many of the largest groups are sent to their rows, wherever these lie.
+LARGEST_GROUPS = 10_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
