@@ -67,13 +67,8 @@ def test_global_rank_is_gap_free(spark):
 def test_global_rank_keeps_all_rows_of_wide_tables(spark):
     from pyspark.sql import functions as F
     from shoplens.operators.ranking import global_row_number
-    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "256k")
-    try:
-        df = spark.range(0, 20_000, numPartitions=7).withColumn("wide", F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(8)))
-        ranked = global_row_number(df, [F.col("id").desc()], "rank")
-        found = ranked.filter("id + rank = 20000").agg(F.count("*"), F.countDistinct("wide")).first()
-        assert tuple(found) == (20_000, 20_000)
-    finally:
-        spark.conf.set(setting, before)
+    from shoplens.operators.storage import stored
+    wide = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), F.repeat(
+        F.sha2((-F.col("id")).cast("string"), 256), F.lit(8)).alias("wide"))
+    ranked = global_row_number(stored(wide, "wide"), [F.col("key")], "rank").orderBy("rank").toPandas()
+    assert ranked["rank"].tolist() == list(range(1, 60_001)) and ranked["key"].is_monotonic_increasing and ranked["wide"].nunique() == 60_000
