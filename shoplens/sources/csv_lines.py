@@ -92,23 +92,3 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("kind") == "invalid").select(*QUARANTINE_COLUMNS)
-
-
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """(file_name, line_no, line) from whole-text file rows (``value``, ``path``).
-
-    ``file_name`` is the path below ``root``.  A final line end does not open
-    another line; a carriage return before a line end is dropped.
-    """
-    prefix = root.rstrip("/") + "/"
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select(
-        F.regexp_replace(F.col("path"), "^(file:)?" + _regex_escape(prefix.replace("file:", "")), "").alias(
-            "file_name"),
-        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _regex_escape(text: str) -> str:
-    special = set(".^$*+?{}[]\\|()")
-    return "".join("\\" + ch if ch in special else ch for ch in text)

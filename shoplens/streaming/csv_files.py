@@ -1,8 +1,8 @@
 """Streaming ingest of raw CSV month files as they land in a folder.
 
-Each arriving file is read whole (one row per file, so line numbers are
-exact) and split into lines; lines are classified by the same rules as the
-batch loader.  The file source's checkpoint remembers every file it has
+Files can be of any size: several tasks read a large one, and its lines are
+numbered across them.  Lines are classified by the same rules as the batch
+loader.  The file source's checkpoint remembers every file it has
 processed, so a restart does not read a file again.  Valid rows and
 quarantined lines are written per micro-batch into batch-id partitions
 (replaced on replay), and the served tables drop repeated
@@ -12,33 +12,32 @@ quarantined lines are written per micro-batch into batch-id partitions
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.columns import utc_month
-from shoplens.sources.csv_lines import OUTPUT_COLUMNS, QUARANTINE_COLUMNS, file_lines, parse_lines, quarantined, valid_rows
+from shoplens.sources.csv_lines import OUTPUT_COLUMNS, QUARANTINE_COLUMNS, parse_lines, quarantined, valid_rows
+from shoplens.sources.month_files import number_lines, text_pieces
 from shoplens.streaming.events import start_batches, write_batch
 
 
 def csv_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Classified lines of the CSV files arriving under ``landing`` (any depth)."""
-    files = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", files_per_trigger).load(landing)
-             .select("value", F.col("_metadata.file_path").alias("path")))
-    return parse_lines(file_lines(files, landing))
+    """Lines of the CSV files arriving under ``landing`` (any depth), not numbered yet."""
+    files = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", files_per_trigger).load(landing))
+    return text_pieces(files)
 
 
-def start_csv_ingest(parsed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each batch's valid rows (by event month) and quarantined lines."""
+def start_csv_ingest(pieces: DataFrame, landing: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Number and parse each batch's lines, and write valid rows (by event month) and quarantined lines."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(pieces: DataFrame, batch_id: int) -> None:
+        batch = parse_lines(number_lines(pieces, landing)).persist()
         good = valid_rows(batch).withColumn("event_month", utc_month("event_time"))
         write_batch(good, batch_id, f"{out}/events", ("event_month",))
         write_batch(quarantined(batch), batch_id, f"{out}/quarantine")
         batch.unpersist()
 
-    return start_batches(parsed, handle, checkpoint, available_now)
+    return start_batches(pieces, handle, checkpoint, available_now)
 
 
 def streamed_rows(spark: SparkSession, out: str) -> DataFrame:
