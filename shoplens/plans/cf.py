@@ -167,9 +167,12 @@ def nearest(sims: DataFrame, k: int) -> DataFrame:
 
 
 def rank_unseen(scores: DataFrame, bought: DataFrame, n: int, score: str = "score") -> DataFrame:
-    """Top-n (user, product) by score among products the user has not bought, score > 0."""
+    """Top-n (user, product) by score among products the user has not bought, score > 0.
+
+    Scores count to 9 decimals: their last digits depend on the order in which similarities are added.
+    """
     unseen = scores.filter(F.col(score) > 0).join(bought, ["user_id", "product_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col(score).desc(), F.col("product_id").asc())
+    w = Window.partitionBy("user_id").orderBy(F.round(score, 9).desc(), F.col("product_id").asc())
     ranked = unseen.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
     return ranked.select("user_id", "rank", "product_id", F.col(score).cast("double").alias(score))
 
@@ -199,7 +202,7 @@ def ibcf_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RANK_UNSEEN_SQL = """
 SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS rank FROM (
     SELECT s.* FROM sc s WHERE s.score > 0 AND NOT EXISTS (
       SELECT 1 FROM p WHERE p.user_id = s.user_id AND p.product_id = s.product_id)))
 WHERE rank <= {n}

@@ -9,8 +9,8 @@ files of the store are never replaced.
 
 Downstream jobs (daily counts, late rows, per-user purchase counts, hourly
 trending products) read that deduplicated store as a stream, so each row is
-counted once without keeping dedup state twice.  Per-batch results go to
-tables partitioned by batch id and written with partition overwrite, so a
+counted once without keeping dedup state twice.  Purchases per user are merged
+into a table with a row for each user.  Other per-batch results go to tables partitioned by batch id and written with partition overwrite, so a
 batch replayed after a restart replaces its own output and changes
 nothing; the served tables are compacted from those partitions.
 """
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.columns import event_kind, is_purchase, is_view, utc_day, utc_day_end, utc_hour_start, utc_month
+from shoplens.operators.merged_table import MergedTable
 from shoplens.sources.tables import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 
 LATENESS_BOUND = "48 hours"
@@ -146,26 +147,39 @@ def start_late_rows(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 # ---------------------------------------------------------------- per-user purchases
 
+USER_PURCHASES = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("n_purchases", T.LongType()),
+    T.StructField("products", T.ArrayType(T.LongType())), T.StructField("last_purchase", T.TimestampType())])
+
+
+def _one_row_per_user(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        F.sum("n_purchases").alias("n_purchases"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("products")))).alias("products"),
+        F.max("last_purchase").alias("last_purchase"))
+
+
+def user_purchase_table(out: str) -> MergedTable:
+    """One row per purchasing user, with the distinct products bought."""
+    return MergedTable(out, USER_PURCHASES, "user_id", _one_row_per_user)
+
+
 def start_user_purchases(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per batch, purchase rows and last purchase per (user, product), merged into the user table."""
-    purchases = stream.filter(is_purchase())
+    """Merge each batch's purchases into the user table."""
+    purchases, table = stream.filter(is_purchase()), user_purchase_table(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("user_id", "product_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))
-        write_batch(delta, batch_id, out)
+        rows = batch.groupBy("user_id").agg(F.count("*").alias("n_purchases"), F.collect_set("product_id").alias("products"),
+                                            F.max("event_time").alias("last_purchase")).persist()
+        table.merge(rows, batch_id)
+        rows.unpersist()
 
     return start_batches(purchases, handle, checkpoint, available_now)
 
 
 def user_purchase_counts(spark: SparkSession, out: str) -> DataFrame:
     """One row per purchasing user: distinct purchase rows, distinct products, latest purchase."""
-    pairs = spark.read.parquet(out).groupBy("user_id", "product_id").agg(
-        F.sum("n").alias("n"), F.max("last").alias("last"))
-    return pairs.groupBy("user_id").agg(
-        F.sum("n").cast("bigint").alias("n_purchases"),
-        F.count(F.lit(1)).alias("n_products"),
-        F.max("last").alias("last_purchase"))
+    return user_purchase_table(out).read(spark).select(
+        "user_id", "n_purchases", F.size("products").cast("bigint").alias("n_products"), "last_purchase")
 
 
 # ---------------------------------------------------------------- hourly trending products

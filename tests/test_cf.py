@@ -118,3 +118,14 @@ def test_random_lists_are_full_and_unseen(spark):
         assert len(items) == len(set(items)) == min(4, 8 - len(b))
         assert not set(items) & b and set(items) <= set(range(1, 9))
     assert sorted(map(tuple, got)) == sorted(map(tuple, C.random_top_n(pairs, 4).collect()))
+
+
+def test_order_of_addition_does_not_change_a_list(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans.cf import rank_unseen
+    sums = [(1, 7, 0.1 + 0.2 + 0.3), (1, 5, 0.3 + 0.2 + 0.1), (2, 7, 0.3 + 0.2 + 0.1), (2, 5, 0.1 + 0.2 + 0.3)]
+    assert sums[0][2] != sums[1][2]
+    scores = spark.createDataFrame(sums, "user_id long, product_id long, score double")
+    lists = rank_unseen(scores, scores.filter(F.lit(False)).select("user_id", "product_id"), 2).collect()
+    assert {(r["user_id"], r["product_id"]): r["rank"] for r in lists} == {(1, 5): 1, (1, 7): 2, (2, 5): 1, (2, 7): 2}
