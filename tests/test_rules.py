@@ -41,4 +41,5 @@ def test_hybrid_and_count_based_lists(spark, sf001):
     for ranks in per_user.values():
         ranks.sort()
         assert [x for x, _ in ranks] == list(range(1, len(ranks) + 1))
-        assert [s for _, s in ranks] == sorted((s for _, s in ranks), reverse=True)
+        # Lists are ordered by scores of 9 decimals.
+        assert [round(s, 9) for _, s in ranks] == sorted((round(s, 9) for _, s in ranks), reverse=True)
