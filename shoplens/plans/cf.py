@@ -9,7 +9,7 @@ binary data, so one pass serves all of them.  Neighbour lists are
 shuffle.  A key shared by a very large group (one product bought by a third
 of all users) gives a number of pairs that grows with its square.  Jobs that
 list all pairs split such a key into blocks, each a task of its own.  Nearest
-users are found without pairing up the buyers of the most popular products.
+users are found without pairing up the buyers of popular products.
 
 Every recommender returns (user_id, rank, product_id, score) for products
 the user has not bought, ranked by score descending, then product_id.
@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import is_view
-from shoplens.operators.ranking import global_row_number, top_n_per_group
+from shoplens.operators.near_baskets import near_baskets
+from shoplens.operators.ranking import global_row_number
+from shoplens.operators.storage import stored
 from shoplens.plans.explore import purchase_pairs
 from shoplens.plans.matrix import aligned_view_pairs, centered_counts
 from shoplens.session import run_dir
@@ -31,8 +33,6 @@ from shoplens.sources.tables import shop_events
 
 IBCF_K = 5
 UBCF_NN = 500
-# The most-bought products, whose buyers are not paired up to find nearest users.
-HOT_PRODUCTS = 6
 # A key with more rows than this is joined with itself in several tasks.
 BLOCK_ROWS = 10_000
 CROWDED_KEYS = 10_000
@@ -268,42 +268,11 @@ WHERE rank <= {DEFAULT_N}
 
 # ---------------------------------------------------------------- user-based
 
-def user_neighbours(pairs: DataFrame, nn: int = UBCF_NN, hot: int = HOT_PRODUCTS) -> DataFrame:
-    """(src user, dst user, sim): each user's nn most Jaccard-similar users.
-
-    Buyers of the ``hot`` most-bought products are too many to pair up.  Each
-    user holds these products as bits of ``held`` instead.  Users who share
-    another product are paired up by it, and the bits complete their overlap.
-    Of users who share hot products only, those with the fewest products are
-    the most similar, so the first nn + 1 of each kind of overlap (the user
-    itself may be one) are enough for an exact list.
-    """
-    popular = (pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "product_id").limit(hot)
-               .agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
-               .select(F.posexplode("ids").alias("bit", "product_id")))
-    marked = pairs.join(F.broadcast(popular), "product_id", "left")
-    users = marked.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.expr("shiftleft(1L, bit)")), F.lit(0)).alias("held"))
-
-    common = (meeting_rows(marked.filter("bit is null").select("product_id", "user_id"), "product_id", "user_id")
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
-              .join(users.toDF("a", "n_a", "held_a"), "a").join(users.toDF("b", "n_b", "held_b"), "b")
-              .withColumn("c", F.col("c") + F.bit_count(F.col("held_a").bitwiseAND(F.col("held_b")))))
-    paired = both_directions(common.select("a", "b", jaccard(F.col("c"), F.col("n_a"), F.col("n_b")).alias("s")), "s")
-
-    # At most 2^hot kinds of ``held``, so these tables don't grow with the log.
-    holders = users.filter("held > 0")
-    smallest = top_n_per_group(holders, ["held"], [F.col("n"), F.col("user_id")], nn + 1, "_r").drop("_r")
-    kinds = holders.select(F.col("held").alias("kind")).distinct()
-    offered = (smallest.join(F.broadcast(kinds), F.col("held").bitwiseAND(F.col("kind")) != 0)
-               .select("kind", F.col("user_id").alias("dst"), F.col("n").alias("n_dst"),
-                       F.bit_count(F.col("held").bitwiseAND(F.col("kind"))).alias("c")))
-    offered = top_n_per_group(offered, ["kind", "c"], [F.col("n_dst"), F.col("dst")], nn + 1, "_r").drop("_r")
-    by_hot = (holders.join(F.broadcast(offered), F.col("held") == F.col("kind")).filter("user_id != dst")
-              .select(F.col("user_id").alias("src"), "dst", jaccard(F.col("c"), F.col("n"), F.col("n_dst")).alias("sim")))
-    # A pair found both ways has its whole overlap, the larger one, from ``paired``.
-    return nearest(paired.unionByName(by_hot).groupBy("src", "dst").agg(F.max("sim").alias("sim")), nn)
+def user_neighbours(pairs: DataFrame, nn: int = UBCF_NN) -> DataFrame:
+    """(src user, dst user, sim): each user's nn most Jaccard-similar users."""
+    baskets = stored(pairs.select(F.lit(0).alias("fold"), "user_id", "product_id"), "pairs")
+    sim = jaccard(F.col("c"), F.col("n_src"), F.col("n_dst")).alias("sim")
+    return nearest(near_baskets(baskets, nn).select("src", "dst", sim), nn)
 
 
 def neighbour_scores(neighbours: DataFrame, pairs: DataFrame) -> DataFrame:

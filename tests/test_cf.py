@@ -1,5 +1,6 @@
 import pytest
 
+from shoplens.operators.near_baskets import near_baskets
 from shoplens.plans import cf as C
 from tests.oracle import assert_same
 
@@ -42,20 +43,29 @@ def test_measures_by_hand(spark):
     assert (10, 13) not in got
 
 
-def test_nearest_users_when_everyone_bought_the_same_product(spark):
-    # Product 1 is in every basket, 2 and 3 in many; the others vary.  User 60 bought nothing else.
-    rows = {(u, 1) for u in range(1, 61)} | {(u, 2) for u in range(1, 60, 2)} | {(u, 3) for u in range(1, 60, 3)}
-    rows |= {(u, 10 + (u * k) % 23) for u in range(1, 60) for k in range(u % 4)}
+@pytest.mark.parametrize("k", [1, 5, 30, 100])
+def test_nearest_users_when_everyone_bought_the_same_product(spark, k):
+    # Product 1 is in every basket, 2 to 5 in many; the others vary.  User 60 bought nothing else.
+    rows = {(u, 1) for u in range(1, 61)} | {(u, p) for p in (2, 3, 4, 5) for u in range(1, 60) if u * p % 7 < 4}
+    rows |= {(u, 10 + (u * j) % 23) for u in range(1, 60) for j in range(u % 4)}
     baskets = {}
     for u, p in rows:
         baskets.setdefault(u, set()).add(p)
     want = set()
     for u, mine in baskets.items():
-        sims = [(-len(mine & b) / len(mine | b), v) for v, b in baskets.items() if v != u]
-        want |= {(u, v, round(-s, 9)) for s, v in sorted(sims)[:5]}
-    for hot in (0, 1, 3, 6):
-        got = C.user_neighbours(_pairs(spark, sorted(rows)), nn=5, hot=hot).collect()
-        assert {(r["src"], r["dst"], round(r["sim"], 9)) for r in got} == want and len(got) == len(want)
+        sims = [(-len(mine & b) / len(mine | b), v) for v, b in baskets.items() if v != u and mine & b]
+        want |= {(u, v, round(-s, 9)) for s, v in sorted(sims)[:k]}
+    got = C.user_neighbours(_pairs(spark, sorted(rows)), k).collect()
+    assert {(r["src"], r["dst"], round(r["sim"], 9)) for r in got} == want and len(got) == len(want)
+
+
+def test_a_popular_product_does_not_pair_up_its_buyers(spark):
+    # 4,000 users with up to three of four popular products: all pairs would be 16 million.
+    pairs = spark.range(4000).selectExpr("id AS user_id", "explode(array_distinct(array(1, 1 + id % 4, 1 + id % 3))) AS product_id")
+    pairs = pairs.selectExpr("user_id", "CAST(product_id AS bigint) AS product_id")
+    found = near_baskets(pairs.selectExpr("0 AS fold", "*"), 10)
+    per_user = found.groupBy("src").count().agg({"count": "max", "src": "count"}).first()
+    assert per_user["max(count)"] <= 3 * 11 and per_user["count(src)"] == 4000
 
 
 def test_crowded_keys_give_the_same_pairs_in_blocks(spark):
