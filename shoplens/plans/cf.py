@@ -27,7 +27,7 @@ from shoplens.operators.near_baskets import near_baskets
 from shoplens.operators.ranking import global_row_number
 from shoplens.operators.storage import stored
 from shoplens.plans.explore import purchase_pairs
-from shoplens.plans.matrix import aligned_view_pairs, centered_counts
+from shoplens.plans.matrix import ALIGNED_VIEWS_SQL, aligned_view_pairs, centered_counts
 from shoplens.session import run_dir
 from shoplens.sources.tables import shop_events
 
@@ -359,6 +359,26 @@ def hybrid_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid_top_n(shop_events(spark, data_dir))
 
 
+_VIEWS_SQL = f"SELECT user_id, product_id FROM ({ALIGNED_VIEWS_SQL})"
+
+
+def _scaled_sql(pairs: str) -> str:
+    return f"""
+SELECT user_id, product_id, score / max(score) OVER (PARTITION BY user_id) AS s FROM (
+  SELECT k.src AS user_id, x.product_id, sum(k.sim) AS score
+  FROM ({_NEIGHBOURS_SQL.replace(_PAIRS_SQL, pairs)}) k JOIN ({pairs}) x ON x.user_id = k.dst
+  WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = k.src AND p.product_id = x.product_id) GROUP BY 1, 2)
+"""
+
+
+HYBRID_TOPN_SQL = f"""
+WITH p AS ({_PAIRS_SQL}), b AS ({_scaled_sql(_PAIRS_SQL)}), v AS ({_scaled_sql(_VIEWS_SQL)}),
+sc AS (SELECT user_id, product_id, {HYBRID_WEIGHTS[0]} * coalesce(b.s, 0) + {HYBRID_WEIGHTS[1]} * coalesce(v.s, 0) AS score
+       FROM b FULL JOIN v USING (user_id, product_id))
+{_RANK_UNSEEN_SQL.format(n=DEFAULT_N)}
+"""
+
+
 # ---------------------------------------------------------------- real-valued counts
 
 def cosine_user_neighbours(ratings: DataFrame, value: str, nn: int = UBCF_NN) -> DataFrame:

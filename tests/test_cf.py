@@ -11,6 +11,7 @@ CASES = [
     (C.ibcf_topn, C.IBCF_TOPN_SQL),
     (C.ubcf_topn, C.UBCF_TOPN_SQL),
     (C.neighbour_probability, C.NEIGHBOUR_PROBABILITY_SQL),
+    (C.hybrid_topn, C.HYBRID_TOPN_SQL),
     (C.popular_topn, C.POPULAR_TOPN_SQL),
     (C.random_topn, C.RANDOM_TOPN_SQL),
     (C.item_similarity_cosine, C.ITEM_SIMILARITY_COSINE_SQL),
