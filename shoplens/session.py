@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 import time
 import uuid
 
@@ -58,12 +60,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
-    ``spark.shoplens.outputDir`` wins; otherwise the SQL warehouse folder,
-    which a cluster points at shared storage.
+    ``spark.shoplens.outputDir`` wins; otherwise the SQL warehouse folder.
+    Spark's own default for that lies on the driver's disk, so a cluster
+    session that names no warehouse writes below ``spark.checkpoint.dir``.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.endswith(f"{os.getcwd()}/spark-warehouse") and not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            root = spark.conf.get("spark.checkpoint.dir", None)
+            if not root:
+                raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share")
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
