@@ -140,3 +140,13 @@ def test_order_of_addition_does_not_change_a_list(spark):
     scores = spark.createDataFrame(sums, "user_id long, product_id long, score double")
     lists = rank_unseen(scores, scores.filter(F.lit(False)).select("user_id", "product_id"), 2).collect()
     assert {(r["user_id"], r["product_id"]): r["rank"] for r in lists} == {(1, 5): 1, (1, 7): 2, (2, 5): 1, (2, 7): 2}
+
+
+def test_everyone_gets_a_list(spark):
+    # Made-up log: users 1 and 2 bought products 1 and 2, user 3 only product 3; user 4 viewed product 1 and user 5 put it in a cart.
+    log = [(1, 1, "purchase"), (1, 2, "purchase"), (2, 1, "purchase"), (2, 2, "purchase"), (3, 3, "purchase"), (4, 1, "view"), (5, 1, "cart")]
+    events = spark.createDataFrame(log, "user_id bigint, product_id bigint, event_type string")
+    neighbours = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src bigint, dst bigint, sim double")
+    got = {(r["user_id"], r["rank"]): (r["product_id"], r["source"]) for r in C.lists_for_everyone(events, neighbours, 2).collect()}
+    assert got == {(1, 1): (3, "popular"), (2, 1): (3, "popular"), (3, 1): (1, "popular"), (3, 2): (2, "popular"),
+                   (4, 1): (2, "similar"), (4, 2): (1, "popular"), (5, 1): (1, "popular"), (5, 2): (2, "popular")}
