@@ -1,9 +1,13 @@
 """Structured Streaming jobs over the live event log.
 
+A batch takes files up to a number of bytes, so a backlog of many small files
+is worked off in few batches.
+
 The first job appends arriving rows to the interaction store, each different
 row once.  Copies of a row carry the same ``received_at``, so a batch is
-compared with the store's rows of the same arrival days only.  No row is too
-late, however files are ordered, and no state is kept.  A batch replayed after
+compared with the store's rows of the same arrival days only.  Both are moved
+once, by arrival time, which also gives the store few files for each day.  No
+row is too late, however files are ordered, and no state is kept.  A batch replayed after
 a restart finds what it had written before and appends only the rest, so
 files of the store are never replaced.
 
@@ -17,12 +21,10 @@ nothing; the served tables are compacted from those partitions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.columns import event_kind, is_purchase, is_view, utc_day, utc_day_end, utc_hour_start, utc_month
@@ -32,6 +34,10 @@ from shoplens.sources.tables import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 LATENESS_BOUND = "48 hours"
 LATENESS_SECONDS = 48 * 3600
 TOP_PRODUCTS = 10
+# The most that a batch reads.
+BATCH_BYTES = 4 << 30
+# Rows are compared and stored in spans of this many seconds of arrival, a few for each day.
+ARRIVAL_SPAN = 6 * 3600
 
 STORE_SCHEMA = T.StructType([*SHOP_EVENTS_SCHEMA.fields, T.StructField("event_month", T.StringType()),
                              T.StructField("arrival_day", T.StringType())])
@@ -39,16 +45,21 @@ STORE_SCHEMA = T.StructType([*SHOP_EVENTS_SCHEMA.fields, T.StructField("event_mo
 
 # ---------------------------------------------------------------- sources
 
-def event_stream(spark: SparkSession, landing: str, files_per_trigger: int = 4) -> DataFrame:
+def _in_batches(reader: DataStreamReader, files_per_trigger: int | None) -> DataStreamReader:
+    if files_per_trigger:
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
+def event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Arriving Parquet files of the raw log, read with the declared schema."""
-    return (spark.readStream.schema(SHOP_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(landing))
+    reader = spark.readStream.schema(SHOP_EVENTS_SCHEMA).option("recursiveFileLookup", "true")
+    return _in_batches(reader, files_per_trigger).parquet(landing)
 
 
-def store_stream(spark: SparkSession, store: str, files_per_trigger: int = 4) -> DataFrame:
+def store_stream(spark: SparkSession, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """The deduplicated interaction store, read as a stream of its files."""
-    return (spark.readStream.schema(STORE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(store))
+    return _in_batches(spark.readStream.schema(STORE_SCHEMA), files_per_trigger).parquet(store)
 
 
 def run_stream(writer, available_now: bool) -> StreamingQuery:
@@ -60,24 +71,25 @@ def run_stream(writer, available_now: bool) -> StreamingQuery:
 
 def new_rows(batch: DataFrame, store: str) -> DataFrame:
     """Different rows of a batch that the store doesn't hold; only the batch's arrival days are looked up."""
-    rows = batch.dropDuplicates(EVENT_COLUMNS).withColumn("arrival_day", utc_day("received_at").cast("string"))
-    days = [r["arrival_day"] for r in rows.select("arrival_day").distinct().collect()]
+    rows = batch.select(*EVENT_COLUMNS, utc_day("received_at").cast("string").alias("arrival_day"), F.lit(True).alias("_new"))
     try:
         known = batch.sparkSession.read.schema(STORE_SCHEMA).parquet(store)
     except AnalysisException:
-        return rows
-    known = known.filter(F.col("arrival_day").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in EVENT_COLUMNS])
-    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_COLUMNS])
-    return rows.join(known, same, "left_anti")
+        known = None
+    if known is not None:
+        days = [r["arrival_day"] for r in rows.select("arrival_day").distinct().collect()]
+        known = known.filter(F.col("arrival_day").isin(days) | F.col("arrival_day").isNull())
+        rows = rows.unionByName(known.select(*EVENT_COLUMNS, "arrival_day", F.lit(False).alias("_new")))
+    span = F.floor(F.unix_seconds("received_at") / F.lit(ARRIVAL_SPAN))
+    return (rows.withColumn("_span", span).repartition("_span").groupBy("_span", "arrival_day", *EVENT_COLUMNS)
+            .agg(F.bool_and("_new").alias("_new")).filter("_new").select(*EVENT_COLUMNS, "arrival_day"))
 
 
 def start_ingest(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each different row to the store once, partitioned by event month and arrival day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         (new_rows(batch, store).withColumn("event_month", utc_month("event_time"))
          .write.mode("append").partitionBy("event_month", "arrival_day").parquet(store))
-        batch.unpersist()
 
     return start_batches(stream, handle, checkpoint, available_now)
 

@@ -26,6 +26,19 @@ def test_no_row_is_lost_or_doubled(spark, sf0001, tmp_path):
     assert stored.count() == want.count() and stored.exceptAll(want).count() == 0
 
 
+def test_small_files_are_read_in_one_batch(spark, sf0001, tmp_path):
+    root, events = str(tmp_path), shop_events(spark, sf0001)
+    events.repartition(12).write.parquet(f"{root}/landing")
+    ingest = S.start_ingest(S.event_stream(spark, f"{root}/landing"), f"{root}/store", f"{root}/checkpoint")
+    ingest.awaitTermination()
+    late = S.start_late_rows(S.store_stream(spark, f"{root}/store"), f"{root}/late", f"{root}/checkpoint-late")
+    late.awaitTermination()
+    assert [len([p for p in q.recentProgress if p.numInputRows]) for q in (ingest, late)] == [1, 1]
+    # A day's rows lie in a file for each span of arrival, not in one for each task.
+    files = spark.read.parquet(f"{root}/store").select("event_month", "arrival_day", F.input_file_name()).distinct()
+    assert files.groupBy("event_month", "arrival_day").count().agg(F.max("count")).first()[0] <= 24 * 3600 // S.ARRIVAL_SPAN
+
+
 def test_live_lists_follow_purchases(spark, tmp_path):
     # Made-up purchases: products 1, 2 and 3 were bought together, 8 and 9 too.
     root, late = str(tmp_path), "timestamp'2026-04-02 00:00:00'"
