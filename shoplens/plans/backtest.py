@@ -64,8 +64,8 @@ def backtest(events: DataFrame, out: str, ns: Sequence[int] = SWEEP_NS) -> DataF
     new in it.  Their lists are written to ``out``.
     """
     pairs = cut_by_month(events)
-    truth = pairs.filter("later and n_bought = 0").join(
-        pairs.filter("n_bought > 0").select("user_id").distinct(), "user_id", "left_semi").select("user_id", "product_id")
+    truth = stored(pairs.filter("later and n_bought = 0").join(
+        pairs.filter("n_bought > 0").select("user_id").distinct(), "user_id", "left_semi").select("user_id", "product_id"), "truth")
     sizes = stored(truth.groupBy("user_id").agg(F.count("*").alias("n_truth")), "tested-users")
     n_users, spark = sizes.count(), events.sparkSession
     shares = {}
