@@ -14,17 +14,26 @@ from shoplens.session import run_dir
 from shoplens.sources.tables import EVENT_COLUMNS, rec_scores, shop_events
 
 
+def different_rows(events: DataFrame) -> DataFrame:
+    """Each different row of the log (nulls equal), with its number of copies.
+
+    Rows are dealt out by shopper and session before they are grouped.  Grouped
+    as they are read, nearly all rows of a large file would wait in one task's memory.
+    """
+    return (events.repartition("user_id", "user_session")
+            .groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+
+
 def duplicate_groups(events: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal), with their size, when above one."""
-    return (events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1))
+    return different_rows(events).filter(F.col("copies") > 1)
 
 
 def dq_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows logged more than once; a deduplicated copy of the log is written alongside."""
     events = shop_events(spark, data_dir)
     out = run_dir(spark, "dq_duplicate_events")
-    events.dropDuplicates(EVENT_COLUMNS).write.parquet(f"{out}/deduplicated_events")
+    different_rows(events).select(*EVENT_COLUMNS).write.parquet(f"{out}/deduplicated_events")
     report = duplicate_groups(events)
     report.write.parquet(f"{out}/duplicate_report")
     return spark.read.parquet(f"{out}/duplicate_report")

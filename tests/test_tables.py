@@ -3,6 +3,7 @@ import pytest
 from shoplens.plans import matrix as M
 from shoplens.plans import products as P
 from shoplens.plans import quality as Q
+from shoplens.sources.tables import SHOP_EVENTS_SCHEMA
 from tests.oracle import assert_same
 
 CASES = [
@@ -58,3 +59,13 @@ def test_unpivot_wide_drops_holes_and_zeros(spark):
     assert got == {(1, "p01", 1), (3, "p02", 1), (3, "p03", 1)}
     kept = {tuple(r) for r in M.unpivot_wide(wide, "user_id", "column", "v", drop_zero=False).collect()}
     assert kept == got | {(1, "p02", 0), (3, "p01", 0)}
+
+
+def test_equal_rows_are_grouped_after_the_shuffle_only(spark, capsys):
+    row = (None, "view", 1, 2, None, "", 3.0, 4, None, None)
+    events = spark.createDataFrame([row, row, (*row[:5], None, *row[6:])], SHOP_EVENTS_SCHEMA)
+    groups = Q.duplicate_groups(events)
+    assert [tuple(r) for r in groups.collect()] == [(*row, 2)]
+    groups.explain()
+    above, shuffle, below = capsys.readouterr().out.rpartition("Exchange")
+    assert shuffle and "Aggregate" in above and "Aggregate" not in below
